@@ -44,3 +44,16 @@ def work_root(spark: SparkSession) -> str:
     if conf:
         return _norm(conf)
     return _norm(spark.conf.get("spark.sql.warehouse.dir")) + "/_licita_work"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a frame once and cut its lineage with a reliable checkpoint.
+
+    Used for small intermediate tables that later steps read several times.
+    The checkpoint goes to the session's shared checkpoint folder; a folder is
+    set from `work_root` only when the session has none.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(work_root(df.sparkSession) + "/checkpoints")
+    return df.checkpoint(eager=True)
