@@ -76,7 +76,7 @@ def refined_load(
     if rejects:
         sinks.append(P.page_rejects(pages), rejects)
     if collection:
-        stored = refine_records(recs, keep=(record_id(F.col("page_id"), F.col("pos"), "f").alias("_id"),))
+        stored = refine_records(recs, keep=(record_id(F.col("page_id"), F.col("pos"), "g").alias("_id"),))
         sinks.append(stored, collection)
     return rows
 
@@ -124,7 +124,7 @@ def main_run(
     rows = page.select("rank", "refined.*")
     if collection:
         sinks.append(
-            page.select(record_id(F.col("page_id"), F.col("pos"), "f").alias("_id"), "refined.*"), collection
+            page.select(record_id(F.col("page_id"), F.col("pos"), "g").alias("_id"), "refined.*"), collection
         )
     return rows
 
