@@ -130,9 +130,12 @@ def page_report(pages: DataFrame) -> DataFrame:
     )
 
 
-def page_rejects(pages: DataFrame) -> DataFrame:
-    """Quarantine rows: rejected pages (pos NULL, reason = outcome) and non-object elements."""
-    classified = classify_pages(distinct_pages(pages))
+def page_rejects(pages: DataFrame, unique: bool = False) -> DataFrame:
+    """Quarantine rows: rejected pages (pos NULL, reason = outcome) and non-object elements.
+
+    `unique=True` says page copies were already removed.
+    """
+    classified = classify_pages(pages if unique else distinct_pages(pages))
     bad_pages = classified.where(F.col("outcome").isin(HTTP_ERROR, MALFORMED, INVALID_SHAPE)).select(
         "page_id",
         F.lit(None).cast("int").alias("pos"),
