@@ -33,47 +33,61 @@ def http_ok(status: Column) -> Column:
     return F.coalesce(status.between(200, 299), F.lit(False))
 
 
-def parse_envelope(body: Column) -> dict[str, Column]:
-    """Expressions that take a response body apart.
+def parse_once(df: DataFrame, text_col: str = "body") -> DataFrame:
+    """Add `_v` (the body parsed to VARIANT), `_first` (first non-blank character) and `_blank`.
 
-    Returns the parsed value, its top-level shape, and the array of elements it
-    would load (NULL when the shape is invalid).
+    Parsing is the expensive step, so it happens in its own projection that
+    later expressions only reference.
     """
-    v = F.try_parse_json(body)
-    first = F.regexp_extract(body, r"^\s*(\S)", 1)
-    is_obj = v.isNotNull() & (first == "{")
-    is_arr = v.isNotNull() & (first == "[")
-    data = F.when(is_obj, F.try_variant_get(v, "$.data", "variant"))
-    data_arr = F.try_variant_get(data, "$", "array<variant>")
-    data_null = F.coalesce(F.is_variant_null(data), F.lit(False))
-    elements = (
-        F.when(is_obj & data.isNotNull(), F.when(data_null, F.array()).otherwise(data_arr))
-        .when(is_arr, F.try_variant_get(v, "$", "array<variant>"))
-        .when(is_obj, F.array(v))
+    body = F.col(text_col)
+    return df.select(
+        "*",
+        F.try_parse_json(body).alias("_v"),
+        F.regexp_extract(body, r"^\s*(\S)", 1).alias("_first"),
+        (body.isNull() | body.rlike(r"^\s*$")).alias("_blank"),
     )
-    blank = body.isNull() | body.rlike(r"^\s*$")
-    return {"v": v, "blank": blank, "elements": elements}
+
+
+def behind_barrier(df: DataFrame, keep: list[str], fields: dict[str, Column]) -> DataFrame:
+    """Select `keep` plus `fields`, emitted through a one-row generator.
+
+    Catalyst pushes a filter on a derived column down through projections by
+    substituting the column's expression, which would repeat the JSON parse
+    once per reference. Filters cannot be pushed below a generator's output,
+    so `fields` are computed once per row and later filters test the results.
+    """
+    info = F.struct(*[c.alias(name) for name, c in fields.items()])
+    return df.select(*keep, F.inline(F.array(info)))
 
 
 def classify_pages(pages: DataFrame, status_col: str = "http_status") -> DataFrame:
-    """Add `outcome` and `elements` (array<variant>) to each page row.
+    """Add `outcome` and `elements` (array<variant>, NULL unless loaded) to each page row.
 
     Outcomes: http_error (status outside 2xx), empty (blank or null body, null
     or empty data), malformed (not JSON), invalid_shape (a scalar, or data that
     is neither array nor null), loaded (at least one element).
     """
-    p = parse_envelope(F.col("body"))
+    parsed = parse_once(pages)
+    v, first = F.col("_v"), F.col("_first")
+    is_obj = v.isNotNull() & (first == "{")
+    is_arr = v.isNotNull() & (first == "[")
+    data = F.when(is_obj, F.try_variant_get(v, "$.data", "variant"))
+    data_null = F.coalesce(F.is_variant_null(data), F.lit(False))
+    elements = (
+        F.when(is_obj & data.isNotNull(), F.when(data_null, F.array()).otherwise(F.try_variant_get(data, "$", "array<variant>")))
+        .when(is_arr, F.try_variant_get(v, "$", "array<variant>"))
+        .when(is_obj, F.array(v))
+    )
     outcome = (
         F.when(~http_ok(F.col(status_col)), F.lit(HTTP_ERROR))
-        .when(p["blank"], F.lit(EMPTY))
-        .when(p["v"].isNull(), F.lit(MALFORMED))
-        .when(p["elements"].isNull(), F.lit(INVALID_SHAPE))
-        .when(F.size(p["elements"]) == 0, F.lit(EMPTY))
+        .when(F.col("_blank"), F.lit(EMPTY))
+        .when(v.isNull(), F.lit(MALFORMED))
+        .when(elements.isNull(), F.lit(INVALID_SHAPE))
+        .when(F.size(elements) == 0, F.lit(EMPTY))
         .otherwise(F.lit(LOADED))
     )
-    return pages.withColumn("elements", p["elements"]).withColumn("outcome", outcome).withColumn(
-        "elements", F.when(F.col("outcome") == LOADED, F.col("elements"))
-    )
+    loaded_elements = F.when(outcome == LOADED, elements)
+    return behind_barrier(parsed, pages.columns, {"outcome": outcome, "elements": loaded_elements})
 
 
 def page_elements(classified: DataFrame) -> DataFrame:
