@@ -24,9 +24,14 @@ INVALID_SHAPE = "invalid_shape"
 NOT_OBJECT = "not_object"
 
 
-def distinct_pages(pages: DataFrame, id_col: str = "page_id") -> DataFrame:
-    """One row per page id: landed copies of a page are identical, keep one."""
-    return pages.dropDuplicates([id_col])
+def distinct_pages(pages: DataFrame) -> DataFrame:
+    """One row per page id: rows landed twice under one page id are whole-row copies.
+
+    Whole-row `distinct` plans as a hash aggregate keyed on the row (with a
+    map-side pass that drops local copies first); de-duplicating on the id
+    alone would keep `first(body)` in a sort-based aggregate instead.
+    """
+    return pages.distinct()
 
 
 def http_ok(status: Column) -> Column:
