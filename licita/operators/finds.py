@@ -1,8 +1,11 @@
 """Find predicates over stored documents, with document-store null semantics.
 
-Equality, ranges and patterns never match a null value or a null parent. The
-negated forms (not-equal, not-in) do match a missing value, as a document
-store's `$ne` and `$nin` do, so they are built with null-safe comparison.
+Equality, ranges and patterns never match a null value or a null parent: a
+filter drops rows whose condition is NULL, so these stay plain comparisons,
+which Parquet can evaluate during the scan (wrapping them in coalesce would
+stop the pushdown). The negated forms (not-equal, not-in) do match a missing
+value, as a document store's `$ne` and `$nin` do, so they are built with
+null-safe comparison. All of these are meant for `where`.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from pyspark.sql import functions as F
 
 def equals(path: str, value) -> Column:
     """Exact equality on a (dotted) column path; never true for NULL."""
-    return F.coalesce(F.col(path) == F.lit(value), F.lit(False))
+    return F.col(path) == F.lit(value)
 
 
 def not_equals(path: str, value) -> Column:
@@ -31,12 +34,15 @@ def not_in(path: str, values: Iterable) -> Column:
 def in_range(path: str, low=None, high=None, low_inclusive: bool = True, high_inclusive: bool = False) -> Column:
     """Range comparison on a path; NULL never matches."""
     c = F.col(path)
-    cond = F.lit(True)
+    parts = []
     if low is not None:
-        cond = cond & (c >= low if low_inclusive else c > low)
+        parts.append(c >= low if low_inclusive else c > low)
     if high is not None:
-        cond = cond & (c <= high if high_inclusive else c < high)
-    return F.coalesce(cond, F.lit(False))
+        parts.append(c <= high if high_inclusive else c < high)
+    cond = parts[0] if parts else c.isNotNull()
+    for p in parts[1:]:
+        cond = cond & p
+    return cond
 
 
 def is_missing(path: str) -> Column:
@@ -45,14 +51,14 @@ def is_missing(path: str) -> Column:
 
 def matches(path: str, pattern: str) -> Column:
     """Java regular expression search on a text path; NULL never matches."""
-    return F.coalesce(F.col(path).rlike(pattern), F.lit(False))
+    return F.col(path).rlike(pattern)
 
 
 def any_of(*conditions: Column) -> Column:
-    """OR of conditions where each NULL operand counts as false."""
-    out = F.lit(False)
-    for c in conditions:
-        out = out | F.coalesce(c, F.lit(False))
+    """OR of conditions where a NULL operand counts as false (NULL OR TRUE is TRUE)."""
+    out = conditions[0]
+    for c in conditions[1:]:
+        out = out | c
     return out
 
 
