@@ -24,14 +24,40 @@ INVALID_SHAPE = "invalid_shape"
 NOT_OBJECT = "not_object"
 
 
-def distinct_pages(pages: DataFrame) -> DataFrame:
+def spread_narrow_input(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    Parsing bodies is CPU-bound; a landed table written as one large row group
+    would otherwise be parsed by a single task. Inputs with enough splits, the
+    normal case on a cluster, are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+# Page ids landed more than once are broadcast up to this many (8 bytes each).
+MAX_BROADCAST_REPEATED_IDS = 2_000_000
+
+
+def distinct_pages(pages: DataFrame, max_broadcast_ids: int = MAX_BROADCAST_REPEATED_IDS) -> DataFrame:
     """One row per page id: rows landed twice under one page id are whole-row copies.
 
-    Whole-row `distinct` plans as a hash aggregate keyed on the row (with a
-    map-side pass that drops local copies first); de-duplicating on the id
-    alone would keep `first(body)` in a sort-based aggregate instead.
+    Bodies are large and repeats are rare, so bodies are not shuffled to find
+    them. An id-only aggregate finds the repeated ids; when their count is
+    within the broadcast bound, pages with a single landing pass through a
+    broadcast anti join untouched and only the repeated pages go through a
+    whole-row `distinct`. Beyond the bound, every page goes through `distinct`.
     """
-    return pages.distinct()
+    pages = spread_narrow_input(pages)
+    repeated = pages.groupBy("page_id").count().where(F.col("count") > 1).select("page_id")
+    if repeated.limit(max_broadcast_ids + 1).count() > max_broadcast_ids:
+        return pages.distinct()
+    ids = F.broadcast(repeated)
+    singles = pages.join(ids, "page_id", "left_anti")
+    copies = pages.join(ids, "page_id", "left_semi").distinct()
+    return singles.unionByName(copies)
 
 
 def http_ok(status: Column) -> Column:

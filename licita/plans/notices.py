@@ -230,10 +230,12 @@ def find_raw_by_path(spark: SparkSession, folder: str, cnpj: str | None = None)
     Without `cnpj`, the tax id held by most records (ties: the smallest) is used;
     it is found by an aggregate and joined, never collected.
     """
-    recs = valid_records(spark, folder).withColumn(
-        "cnpj", as_text(at(F.col("doc"), "orgaoEntidade", "cnpj"))
+    recs = valid_records(spark, folder).select(
+        "page_id", "pos", "key", as_text(at(F.col("doc"), "orgaoEntidade", "cnpj")).alias("cnpj")
     )
     if cnpj is None:
+        # Both the vote and the match read the records; parse the pages once.
+        recs = sinks.materialize(recs)
         top = (
             recs.where(F.col("cnpj").isNotNull())
             .groupBy("cnpj")

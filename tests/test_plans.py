@@ -56,5 +56,8 @@ def test_no_cartesian_or_python_rows(spark, sf001, job):
 
 @pytest.mark.parametrize("job", [notices.raw_load, notices.page_size_check, notices.main_run], ids=lambda j: j.__name__)
 def test_json_is_parsed_once_per_page(spark, sf001, job):
+    # Pages landed once and de-duplicated repeats are disjoint union branches,
+    # each parsing its own rows once.
     text = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
-    assert text.count("parse_json") + text.count("parseJson") == 1
+    assert text.count("parse_json") + text.count("parseJson") == 2
+    assert text.count("Union") == 1
