@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from licita import schemas
+from licita import schemas, sinks
 from licita.operators import merge
 from licita.operators import requests as R
 from licita.plans.merges import COPY_ORDER, incoming_copies, typed_incoming
@@ -74,6 +74,7 @@ def upsert_batch(
     winners = copies.join(prev, copies["key"] == prev["_pkey"], "left").where(
         F.col("_porder").isNull() | (order > F.col("_porder"))
     ).drop("_pkey", "_porder")
+    winners = sinks.materialize(winners)
     new_latest = prev_latest.join(winners.select("key"), "key", "left_anti").unionByName(
         winners.select("key", *COPY_ORDER)
     )
@@ -141,7 +142,7 @@ def requests_batch(
     docs = store.join(touched, KEY, "left_semi")
     reqs = log.join(touched.withColumnRenamed(KEY, "pncp_id"), "pncp_id", "left_semi")
     keyless = fresh.where(F.col("pncp_id").isNull())
-    resolved = R.resolve_targets(docs, reqs.unionByName(keyless))
+    resolved = sinks.materialize(R.resolve_targets(docs, reqs.unionByName(keyless)))
     rebuilt = R.apply_log(docs, resolved).select(*schemas.STORE_COLUMNS)
 
     collection = _previous(spark, out_root, batch_id, schemas.STORE, store)
