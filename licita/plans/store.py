@@ -287,3 +287,21 @@ def refined_find_by_keys(spark: SparkSession, folder: str) -> DataFrame:
     keys = read_requests(spark, table_path(folder, "notice_requests")).select(F.col("pncp_id").alias("id"))
     rows = refined(spark, folder).select("_id", "id")
     return rows.join(keys.where(F.col("id").isNotNull()), "id", "left_semi").select("_id", "id")
+
+
+def buyer_value_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per buyer (tax id) and state: notices, estimated and homologated value totals.
+
+    Counts the current document of each key (the first inserted), so reloads
+    do not inflate totals; documents without a buyer tax id form one group per
+    state. A few buyers hold a large share of the notices, and the aggregate
+    combines partially in every task before the shuffle, so they stay cheap.
+    """
+    columns = ["_id", KEY, "orgaoEntidade", "unidadeOrgao", "valorTotalEstimado", "valorTotalHomologado"]
+    first = pick_per_key(store(spark, folder).select(*columns), KEY, ["_id"], latest=False)
+    return first.groupBy(F.col("orgaoEntidade.cnpj").alias("cnpj"), F.col(STATE).alias("uf")).agg(
+        F.count(F.lit(1)).alias("notices"),
+        F.count("valorTotalEstimado").alias("with_estimate"),
+        F.sum("valorTotalEstimado").alias("estimated_total"),
+        F.sum("valorTotalHomologado").alias("homologated_total"),
+    )
