@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from licita import schemas, sinks
 from licita.operators import merge
 from licita.operators import requests as R
-from licita.plans.merges import COPY_ORDER, incoming_copies, typed_incoming
+from licita.plans.merges import COPY_ORDER, incoming_copies, refined_incoming, typed_incoming
 from licita.streaming.sources import landed_stream
 
 KEY = schemas.KEY
@@ -59,13 +59,20 @@ _LATEST_SCHEMA = "key string, fetched_at timestamp, page_id bigint, pos int"
 
 
 def upsert_batch(
-    spark: SparkSession, pages: DataFrame, batch_id: int, store: DataFrame, out_root: str, state_root: str
+    spark: SparkSession,
+    pages: DataFrame,
+    batch_id: int,
+    store: DataFrame,
+    out_root: str,
+    state_root: str,
+    refined: bool = False,
 ) -> None:
     """Merge one batch of landed pages into the collection version of the batch before.
 
     A key is replaced only when the batch holds a copy later (fetched_at,
     page_id, pos) than the copy already merged for it, so late-arriving older
-    copies never win. New keys get key-derived ids.
+    copies never win. New keys get key-derived ids. With `refined`, the
+    collection is the refined one, matched on `id`.
     """
     copies = incoming_copies(pages)
     prev_latest = _previous(spark, state_root, batch_id, _LATEST_SCHEMA, None)
@@ -80,6 +87,12 @@ def upsert_batch(
     )
     _write_version(new_latest, state_root, batch_id)
 
+    if refined:
+        collection = _previous(spark, out_root, batch_id, schemas.REFINED, store)
+        incoming = refined_incoming(winners, by_key=True)
+        merged = merge.upsert(collection, incoming.withColumnRenamed("_id", "_src_id"), "id", "_id", F.col("_src_id"))
+        _write_version(merged.select(*[f.name for f in schemas.REFINED.fields]), out_root, batch_id)
+        return
     collection = _previous(spark, out_root, batch_id, schemas.STORE, store)
     incoming = typed_incoming(winners, F.current_timestamp(), by_key=True)
     merged = merge.upsert(
@@ -103,13 +116,14 @@ def start_raw_upsert(
     pattern: str | None = None,
     files_per_batch: int | None = None,
     available_now: bool = False,
+    refined: bool = False,
 ) -> StreamingQuery:
-    """Keep a raw collection merged with landed pages as they arrive (see `upsert_batch`)."""
+    """Keep a raw (or, with `refined`, the refined) collection merged with landed pages as they arrive."""
     stream = landed_stream(spark, landing, schemas.NOTICE_PAGES, pattern, files_per_batch)
     state_root = checkpoint.rstrip("/") + "/latest"
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(batch.sparkSession, batch, batch_id, store, out_root, state_root)
+        upsert_batch(batch.sparkSession, batch, batch_id, store, out_root, state_root, refined)
 
     writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint + "/stream")
     if available_now:

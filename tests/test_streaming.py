@@ -108,3 +108,11 @@ def test_university_load_stream(spark, sf001, tmp_dir):
     write(files[1:])
     got = S.stream_university_load(spark, landing, run_dir=run, table="uni_stream_test")
     assert spark_rows(got) == spark_rows(U.university_load(spark, sf001))
+
+
+def test_refined_upsert_late_copies(spark, sf001, tmp_dir):
+    landing = os.path.join(tmp_dir, "folder")
+    write(land(f"{sf001}/notice_pages.parquet", landing, "notice_pages", parts=3, seed=5, repeat=10, order_by="fetched_at"))
+    os.symlink(f"{sf001}/refined_notices.parquet", os.path.join(landing, "refined_notices.parquet"))
+    got = S.stream_refined_upsert(spark, landing, run_dir=os.path.join(tmp_dir, "run"), files_per_batch=1)
+    assert spark_rows(got) == spark_rows(M.refined_upsert(spark, sf001))
