@@ -1,16 +1,24 @@
 """Streaming merges: landed pages upserted by key, and the request log applied as it arrives.
 
-Parquet has no MERGE, so each micro-batch writes a new version of the
-collection, numbered by the batch id, from the version of the batch before.
-A batch that is replayed after a failure rewrites the same version from the
-same inputs, which makes the whole stream exactly-once; a version is only
-read once the batch that wrote it has committed.
+Parquet has no MERGE, and rewriting a whole collection per micro-batch would
+cost as much as the collection. Each stream therefore keeps, next to the
+untouched starting collection, a **changes** table holding the current rows of
+every key the stream has touched, and the set of touched **keys**. The
+collection is read as the starting rows of untouched keys plus the changes
+(`collection_view`), and a micro-batch only rewrites the changes, whose size
+grows with the keys touched, not with the collection.
+
+Each micro-batch writes a version numbered by its batch id from the version
+before; a batch replayed after a failure rewrites the same version from the
+same inputs, and a version is recorded as committed only after it is complete,
+which makes the streams exactly-once.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from licita import schemas, sinks
@@ -22,21 +30,24 @@ from licita.streaming.sources import landed_stream
 KEY = schemas.KEY
 
 
-def version_path(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/data/v={batch_id}"
+def version_path(root: str, batch_id: int, part: str) -> str:
+    return f"{root.rstrip('/')}/data/v={batch_id}/{part}"
 
 
-def _previous(spark: SparkSession, root: str, batch_id: int, schema, initial: DataFrame | None) -> DataFrame:
-    """The version written by the batch before, or the initial frame for the first batch."""
+def _previous(spark: SparkSession, root: str, batch_id: int, part: str, schema) -> DataFrame:
+    """A part written by the batch before (empty before the first batch)."""
     if batch_id == 0:
-        return initial if initial is not None else spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(version_path(root, batch_id - 1))
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(version_path(root, batch_id - 1, part))
 
 
-def _write_version(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write version `batch_id`, then record it as committed; a replay rewrites both."""
-    df.write.mode("overwrite").parquet(version_path(root, batch_id))
-    marker = df.sparkSession.createDataFrame([(batch_id,)], "batch long")
+def _write_version(parts: dict[str, DataFrame], root: str, batch_id: int) -> None:
+    """Write every part of version `batch_id`, then record it as committed; a replay rewrites all."""
+    spark = None
+    for name, df in parts.items():
+        df.write.mode("overwrite").parquet(version_path(root, batch_id, name))
+        spark = df.sparkSession
+    marker = spark.createDataFrame([(batch_id,)], "batch long")
     marker.write.mode("overwrite").parquet(f"{root.rstrip('/')}/committed/v={batch_id}")
 
 
@@ -49,10 +60,23 @@ def has_versions(spark: SparkSession, root: str) -> bool:
         raise
 
 
-def latest_version(spark: SparkSession, root: str, schema) -> DataFrame:
-    """The newest committed version under a version root."""
+def latest_part(spark: SparkSession, root: str, part: str, schema) -> DataFrame:
+    """A part of the newest committed version under `root`."""
     newest = spark.read.parquet(f"{root.rstrip('/')}/committed").agg(F.max("v").alias("v")).first()["v"]
-    return spark.read.schema(schema).parquet(version_path(root, newest))
+    return spark.read.schema(schema).parquet(version_path(root, newest, part))
+
+
+def _keys_schema(key: str) -> T.StructType:
+    return T.StructType([T.StructField(key, T.StringType())])
+
+
+def collection_view(spark: SparkSession, base: DataFrame, root: str, key: str = KEY) -> DataFrame:
+    """The collection a stream maintains: base rows of untouched keys plus the changed rows."""
+    if not has_versions(spark, root):
+        return base
+    keys = latest_part(spark, root, "keys", _keys_schema(key))
+    changes = latest_part(spark, root, "changes", base.schema)
+    return base.join(keys, key, "left_anti").select(*base.columns).unionByName(changes)
 
 
 _LATEST_SCHEMA = "key string, fetched_at timestamp, page_id bigint, pos int"
@@ -62,20 +86,22 @@ def upsert_batch(
     spark: SparkSession,
     pages: DataFrame,
     batch_id: int,
-    store: DataFrame,
+    base: DataFrame,
     out_root: str,
     state_root: str,
     refined: bool = False,
 ) -> None:
-    """Merge one batch of landed pages into the collection version of the batch before.
+    """Merge one batch of landed pages into the changes of the batch before.
 
     A key is replaced only when the batch holds a copy later (fetched_at,
     page_id, pos) than the copy already merged for it, so late-arriving older
-    copies never win. New keys get key-derived ids. With `refined`, the
-    collection is the refined one, matched on `id`.
+    copies never win. A replaced key keeps the id (and insertion time) of its
+    first row in the collection; new keys get key-derived ids. With `refined`,
+    the collection is the refined one, matched on `id`.
     """
+    key = "id" if refined else KEY
     copies = incoming_copies(pages)
-    prev_latest = _previous(spark, state_root, batch_id, _LATEST_SCHEMA, None)
+    prev_latest = _previous(spark, state_root, batch_id, "latest", _LATEST_SCHEMA)
     order = F.struct(*COPY_ORDER)
     prev = prev_latest.select(F.col("key").alias("_pkey"), F.struct(*COPY_ORDER).alias("_porder"))
     winners = copies.join(prev, copies["key"] == prev["_pkey"], "left").where(
@@ -85,32 +111,41 @@ def upsert_batch(
     new_latest = prev_latest.join(winners.select("key"), "key", "left_anti").unionByName(
         winners.select("key", *COPY_ORDER)
     )
-    _write_version(new_latest, state_root, batch_id)
-
+    _write_version({"latest": new_latest}, state_root, batch_id)
+
+    prev_keys = _previous(spark, out_root, batch_id, "keys", _keys_schema(key))
+    prev_changes = _previous(spark, out_root, batch_id, "changes", base.schema)
+    won = winners.select(F.col("key").alias(key))
+    # Rows the collection holds now for the keys this batch replaces.
+    current = (
+        base.join(won, key, "left_semi")
+        .join(prev_keys, key, "left_anti")
+        .select(*base.columns)
+        .unionByName(prev_changes.join(won, key, "left_semi").select(*base.columns))
+    )
     if refined:
-        collection = _previous(spark, out_root, batch_id, schemas.REFINED, store)
         incoming = refined_incoming(winners, by_key=True)
-        merged = merge.upsert(collection, incoming.withColumnRenamed("_id", "_src_id"), "id", "_id", F.col("_src_id"))
-        _write_version(merged.select(*[f.name for f in schemas.REFINED.fields]), out_root, batch_id)
-        return
-    collection = _previous(spark, out_root, batch_id, schemas.STORE, store)
-    incoming = typed_incoming(winners, F.current_timestamp(), by_key=True)
-    merged = merge.upsert(
-        collection,
-        incoming.withColumnRenamed("_id", "_src_id").drop("inserted_at"),
-        KEY,
-        "_id",
-        F.col("_src_id"),
-        keep_from_stored=("inserted_at",),
-        defaults={"inserted_at": F.current_timestamp()},
-    ).select(*schemas.STORE_COLUMNS)
-    _write_version(merged, out_root, batch_id)
+        merged = merge.upsert(current, incoming.withColumnRenamed("_id", "_src_id"), key, "_id", F.col("_src_id"))
+    else:
+        incoming = typed_incoming(winners, F.current_timestamp(), by_key=True)
+        merged = merge.upsert(
+            current,
+            incoming.withColumnRenamed("_id", "_src_id").drop("inserted_at"),
+            key,
+            "_id",
+            F.col("_src_id"),
+            keep_from_stored=("inserted_at",),
+            defaults={"inserted_at": F.current_timestamp()},
+        )
+    changes = prev_changes.join(won, key, "left_anti").select(*base.columns).unionByName(merged.select(*base.columns))
+    keys = prev_keys.unionByName(won).distinct()
+    _write_version({"changes": changes, "keys": keys}, out_root, batch_id)
 
 
 def start_raw_upsert(
     spark: SparkSession,
     landing: str,
-    store: DataFrame,
+    base: DataFrame,
     out_root: str,
     checkpoint: str,
     pattern: str | None = None,
@@ -123,7 +158,7 @@ def start_raw_upsert(
     state_root = checkpoint.rstrip("/") + "/latest"
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(batch.sparkSession, batch, batch_id, store, out_root, state_root, refined)
+        upsert_batch(batch.sparkSession, batch, batch_id, base, out_root, state_root, refined)
 
     writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint + "/stream")
     if available_now:
@@ -135,44 +170,45 @@ _OUTCOMES_SCHEMA = "request_id bigint, op string, outcome string, target_id stri
 
 
 def requests_batch(
-    spark: SparkSession, batch: DataFrame, batch_id: int, store: DataFrame, out_root: str, state_root: str
+    spark: SparkSession, batch: DataFrame, batch_id: int, base: DataFrame, out_root: str, state_root: str
 ) -> None:
-    """Fold one batch of requests into the log and recompute the keys it touches.
+    """Fold one batch of requests into the log and rebuild the keys it touches.
 
-    Requests of different keys never interact, so only the documents of keys
-    named in this batch are rebuilt, from the starting collection and every
-    logged request of those keys in (requested_at, request_id) order. The
-    result is the same whatever order the requests arrive in.
+    Requests of different keys never interact, so only the keys named in this
+    batch are rebuilt, from their starting documents and every logged request
+    of those keys in (requested_at, request_id) order. The result is the same
+    whatever order the requests arrive in.
     """
     log_root, out_state = state_root + "/log", state_root + "/outcomes"
-    prev_log = _previous(spark, log_root, batch_id, schemas.REQUESTS, None)
+    prev_log = _previous(spark, log_root, batch_id, "log", schemas.REQUESTS)
     fresh = batch.dropDuplicates(["request_id"]).join(prev_log.select("request_id"), "request_id", "left_anti")
-    log = prev_log.unionByName(fresh)
-    _write_version(log, log_root, batch_id)
-    log = spark.read.schema(schemas.REQUESTS).parquet(version_path(log_root, batch_id))
+    _write_version({"log": prev_log.unionByName(fresh)}, log_root, batch_id)
+    log = spark.read.schema(schemas.REQUESTS).parquet(version_path(log_root, batch_id, "log"))
     fresh = log.join(prev_log.select("request_id"), "request_id", "left_anti")
 
     touched = fresh.where(F.col("pncp_id").isNotNull()).select(F.col("pncp_id").alias(KEY)).distinct()
-    docs = store.join(touched, KEY, "left_semi")
+    docs = base.join(touched, KEY, "left_semi").select(*base.columns)
     reqs = log.join(touched.withColumnRenamed(KEY, "pncp_id"), "pncp_id", "left_semi")
     keyless = fresh.where(F.col("pncp_id").isNull())
     resolved = sinks.materialize(R.resolve_targets(docs, reqs.unionByName(keyless)))
-    rebuilt = R.apply_log(docs, resolved).select(*schemas.STORE_COLUMNS)
+    rebuilt = R.apply_log(docs, resolved).select(*base.columns)
 
-    collection = _previous(spark, out_root, batch_id, schemas.STORE, store)
-    kept = collection.join(touched, KEY, "left_anti")
-    _write_version(kept.unionByName(rebuilt), out_root, batch_id)
+    prev_keys = _previous(spark, out_root, batch_id, "keys", _keys_schema(KEY))
+    prev_changes = _previous(spark, out_root, batch_id, "changes", base.schema)
+    changes = prev_changes.join(touched, KEY, "left_anti").select(*base.columns).unionByName(rebuilt)
+    keys = prev_keys.unionByName(touched).distinct()
+    _write_version({"changes": changes, "keys": keys}, out_root, batch_id)
 
-    prev_out = _previous(spark, out_state, batch_id, _OUTCOMES_SCHEMA, None)
+    prev_out = _previous(spark, out_state, batch_id, "outcomes", _OUTCOMES_SCHEMA)
     redone = resolved.select("request_id", "op", "outcome", "target_id")
     outcomes = prev_out.join(redone.select("request_id"), "request_id", "left_anti").unionByName(redone)
-    _write_version(outcomes, out_state, batch_id)
+    _write_version({"outcomes": outcomes}, out_state, batch_id)
 
 
 def start_apply_requests(
     spark: SparkSession,
     landing: str,
-    store: DataFrame,
+    base: DataFrame,
     out_root: str,
     checkpoint: str,
     pattern: str | None = None,
@@ -184,7 +220,7 @@ def start_apply_requests(
     state_root = checkpoint.rstrip("/") + "/state"
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        requests_batch(batch.sparkSession, batch, batch_id, store, out_root, state_root)
+        requests_batch(batch.sparkSession, batch, batch_id, base, out_root, state_root)
 
     writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint + "/stream")
     if available_now:
