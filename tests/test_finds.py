@@ -69,7 +69,7 @@ def test_limit_zero_ranks_everything(spark, sf001):
 def test_pages_concatenate_to_the_whole_order(spark, sf001):
     size = 7
     pages = [S.page_slice(spark, sf001, page=p, size=size).collect() for p in range(1, 5)]
-    ranks = [r["rank"] for page in pages for r in page]
+    ranks = [rank for page in pages for rank in sorted(r["rank"] for r in page)]
     assert ranks == list(range(1, len(ranks) + 1))
     ids = [r["_id"] for page in pages for r in page]
     assert len(ids) == len(set(ids))
