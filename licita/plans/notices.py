@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from licita import schemas, sinks
@@ -11,7 +11,7 @@ from licita.functions.json import as_double, as_text, at, json_kind
 from licita.operators import pages as P
 from licita.operators.ids import record_id
 from licita.operators.keys import pick_per_key
-from licita.operators.ranking import top_ranked
+from licita.operators.ranking import keyed_running_sum, top_ranked
 from licita.operators.refine import refine_records, refined_columns_from_doc
 from licita.sources import read_notice_pages, read_refined, table_path
 
@@ -313,31 +313,75 @@ def request_conformance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    """Completeness of each landed search: fetched pages, last page with data, gaps, closed or not."""
+    """Completeness of each landed search: fetched pages, last page with data, gaps, closed or not.
+
+    Written without gathering a search's page numbers into one row: counts and
+    the last page are aggregates, and missing numbers come from an anti join of
+    1..last_page against the fetched numbers, so only the gaps (the output)
+    are collected per search.
+    """
     pages = _pages(spark, folder)
     rep = P.page_report(pages.select(*schemas.SEARCH_COLUMNS, "pagina", "page_id", "http_status", "body"))
-    is_fetched = F.col("outcome").isin(P.LOADED, P.EMPTY)
-    per_search = rep.groupBy(*schemas.SEARCH_COLUMNS).agg(
-        F.array_sort(F.collect_set(F.when(is_fetched, F.col("pagina")))).alias("fetched"),
-        F.coalesce(F.max(F.when((F.col("outcome") == P.LOADED) & (F.col("records") > 0), F.col("pagina"))), F.lit(0)).alias(
-            "last_page"
-        ),
+    search = schemas.SEARCH_COLUMNS
+    fetched = (
+        rep.where(F.col("outcome").isin(P.LOADED, P.EMPTY)).select(*search, "pagina").distinct()
+    )
+    per_search = rep.groupBy(*search).agg(
+        F.coalesce(
+            F.max(F.when((F.col("outcome") == P.LOADED) & (F.col("records") > 0), F.col("pagina"))), F.lit(0)
+        ).alias("last_page")
+    )
+    counts = fetched.groupBy(*search).agg(F.count(F.lit(1)).alias("fetched_pages"))
+    expected = per_search.where(F.col("last_page") >= 1).select(
+        *search, F.explode(F.sequence(F.lit(1), F.col("last_page"))).alias("pagina")
+    )
+    missing = (
+        _anti_null_safe(expected, fetched, [*search, "pagina"])
+        .groupBy(*search)
+        .agg(F.array_sort(F.collect_list("pagina")).alias("missing_pages"))
     )
-    last = F.col("last_page")
-    missing = F.when(
-        last >= 1, F.filter(F.sequence(F.lit(1), last), lambda p: ~F.array_contains(F.col("fetched"), p))
-    ).otherwise(F.array().cast("array<int>"))
-    # A page after the last one with data holds no valid record, so it closes the search.
-    closed = F.array_contains(F.col("fetched"), last + 1)
-    return per_search.select(
-        *schemas.SEARCH_COLUMNS,
-        F.size("fetched").cast("int").alias("fetched_pages"),
-        last.cast("int").alias("last_page"),
-        missing.alias("missing_pages"),
-        ((F.size(missing) == 0) & closed).alias("complete"),
+    closing = _semi_null_safe(
+        per_search.select(*search, (F.col("last_page") + 1).alias("pagina")), fetched, [*search, "pagina"]
+    ).select(*search, F.lit(True).alias("closed"))
+    out = _left_null_safe(per_search, counts, search)
+    out = _left_null_safe(out, missing, search)
+    out = _left_null_safe(out, closing, search)
+    gaps = F.coalesce(F.col("missing_pages"), F.array().cast("array<int>"))
+    return out.select(
+        *search,
+        F.coalesce(F.col("fetched_pages"), F.lit(0)).cast("int").alias("fetched_pages"),
+        F.col("last_page").cast("int").alias("last_page"),
+        gaps.alias("missing_pages"),
+        ((F.size(gaps) == 0) & F.coalesce(F.col("closed"), F.lit(False))).alias("complete"),
     )
 
 
+def _anti_null_safe(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame:
+    """Rows of `left` with no row of `right` equal on `cols`, NULLs equal to each other."""
+    r = right.select(*[F.col(c).alias("_r_" + c) for c in cols])
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & left[c].eqNullSafe(r["_r_" + c])
+    return left.join(r, cond, "left_anti")
+
+
+def _semi_null_safe(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame:
+    r = right.select(*[F.col(c).alias("_r_" + c) for c in cols])
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & left[c].eqNullSafe(r["_r_" + c])
+    return left.join(r, cond, "left_semi")
+
+
+def _left_null_safe(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame:
+    extra = [c for c in right.columns if c not in cols]
+    r = right.select(*[F.col(c).alias("_r_" + c) for c in cols], *extra)
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & left[c].eqNullSafe(r["_r_" + c])
+    return left.join(r, cond, "left").select(*left.columns, *extra)
+
+
 def page_walk(spark: SparkSession, folder: str) -> DataFrame:
     """Records reached by walking each search from page 1 up to the first missing or empty page."""
     pages = _pages(spark, folder)
@@ -349,9 +393,10 @@ def page_walk(spark: SparkSession, folder: str) -> DataFrame:
         ("fetched_at", "page_id"),
     )
     good = taken.where(F.col("records") > 0).where(F.col("pagina") >= 1)
-    # Good page numbers p1 < p2 < ... are reachable while pk == k.
-    w = Window.partitionBy(*schemas.SEARCH_COLUMNS).orderBy("pagina")
-    reached = good.withColumn("k", F.row_number().over(w)).where(F.col("k") == F.col("pagina"))
+    # Good page numbers p1 < p2 < ... are reachable while pk == k; k is counted
+    # with a skew-safe running sum, so one very long search spreads over tasks.
+    numbered = keyed_running_sum(good, schemas.SEARCH_COLUMNS, [F.col("pagina")], F.lit(1), "k")
+    reached = numbered.where(F.col("k") == F.col("pagina"))
     recs = P.valid_records(pages).select("page_id", "pos", "key")
     return recs.join(reached.select("page_id", F.col("pagina").alias("step")), "page_id").select(
         "page_id", "pos", "key", F.col("step").cast("int").alias("step")
