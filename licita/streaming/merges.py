@@ -169,6 +169,43 @@ def start_raw_upsert(
 _OUTCOMES_SCHEMA = "request_id bigint, op string, outcome string, target_id string"
 
 
+_LINKS_SCHEMA = "from_key string, to_key string"
+
+
+def _key_links(requests: DataFrame) -> DataFrame:
+    """(from_key, to_key) for every valid update that sets the key: documents can move between them."""
+    moves = R.with_validation(requests).where(
+        F.col("reason").isNull() & (F.col("op") == R.UPDATE) & F.map_contains_key("patch", KEY)
+    )
+    return moves.select(
+        F.col("pncp_id").alias("from_key"),
+        F.try_variant_get(F.element_at("patch", F.lit(KEY)), "$", "string").alias("to_key"),
+    ).where(F.col("from_key").isNotNull() & F.col("to_key").isNotNull())
+
+
+def _linked_closure(keys: DataFrame, links: DataFrame) -> DataFrame:
+    """`keys` plus every key connected to them through links, in either direction.
+
+    Each round adds the neighbours of the current set with two joins; rounds
+    stop when the set no longer grows, after as many rounds as the longest
+    chain of key changes.
+    """
+    both = links.select(F.col("from_key").alias("a"), F.col("to_key").alias("b")).unionByName(
+        links.select(F.col("to_key").alias("a"), F.col("from_key").alias("b"))
+    )
+    current = sinks.materialize(keys.distinct())
+    size = current.count()
+    while True:
+        grown = current.unionByName(
+            current.join(both, current[KEY] == both["a"]).select(F.col("b").alias(KEY))
+        ).distinct()
+        grown = sinks.materialize(grown)
+        new_size = grown.count()
+        if new_size == size:
+            return grown
+        current, size = grown, new_size
+
+
 def requests_batch(
     spark: SparkSession, batch: DataFrame, batch_id: int, base: DataFrame, out_root: str, state_root: str
 ) -> None:
@@ -176,27 +213,48 @@ def requests_batch(
 
     Requests of different keys never interact, so only the keys named in this
     batch are rebuilt, from their starting documents and every logged request
-    of those keys in (requested_at, request_id) order. The result is the same
+    of those keys in (requested_at, request_id) order. An update that changes a
+    key links the two keys; the rebuilt set is closed over such links, and the
+    rebuild runs the log in segments around them. The result is the same
     whatever order the requests arrive in.
     """
     log_root, out_state = state_root + "/log", state_root + "/outcomes"
     prev_log = _previous(spark, log_root, batch_id, "log", schemas.REQUESTS)
+    prev_links = _previous(spark, log_root, batch_id, "links", _LINKS_SCHEMA)
     fresh = batch.dropDuplicates(["request_id"]).join(prev_log.select("request_id"), "request_id", "left_anti")
-    _write_version({"log": prev_log.unionByName(fresh)}, log_root, batch_id)
+    _write_version(
+        {"log": prev_log.unionByName(fresh), "links": prev_links.unionByName(_key_links(fresh)).distinct()},
+        log_root,
+        batch_id,
+    )
     log = spark.read.schema(schemas.REQUESTS).parquet(version_path(log_root, batch_id, "log"))
+    links = spark.read.schema(_LINKS_SCHEMA).parquet(version_path(log_root, batch_id, "links"))
     fresh = log.join(prev_log.select("request_id"), "request_id", "left_anti")
 
-    touched = fresh.where(F.col("pncp_id").isNotNull()).select(F.col("pncp_id").alias(KEY)).distinct()
+    named = fresh.where(F.col("pncp_id").isNotNull()).select(F.col("pncp_id").alias(KEY))
+    if links.limit(1).count() > 0:
+        touched = _linked_closure(named, links)
+    else:
+        touched = named.distinct()
     docs = base.join(touched, KEY, "left_semi").select(*base.columns)
     reqs = log.join(touched.withColumnRenamed(KEY, "pncp_id"), "pncp_id", "left_semi")
     keyless = fresh.where(F.col("pncp_id").isNull())
-    resolved = sinks.materialize(R.resolve_targets(docs, reqs.unionByName(keyless)))
-    rebuilt = R.apply_log(docs, resolved).select(*base.columns)
+    rebuilt, resolved = R.run_log(docs, reqs.unionByName(keyless), materialize=sinks.materialize)
+    rebuilt = rebuilt.select(*base.columns)
 
     prev_keys = _previous(spark, out_root, batch_id, "keys", _keys_schema(KEY))
     prev_changes = _previous(spark, out_root, batch_id, "changes", base.schema)
-    changes = prev_changes.join(touched, KEY, "left_anti").select(*base.columns).unionByName(rebuilt)
-    keys = prev_keys.unionByName(touched).distinct()
+    # Rebuilt documents may carry a key changed by an update; they replace every
+    # changed row whose current or starting key is in the rebuilt set.
+    stale = prev_changes.join(touched, KEY, "left_semi").select("_id")
+    changes = (
+        prev_changes.join(touched, KEY, "left_anti")
+        .join(stale, "_id", "left_anti")
+        .join(rebuilt.select("_id"), "_id", "left_anti")
+        .select(*base.columns)
+        .unionByName(rebuilt)
+    )
+    keys = prev_keys.unionByName(touched).unionByName(rebuilt.select(KEY)).distinct()
     _write_version({"changes": changes, "keys": keys}, out_root, batch_id)
 
     prev_out = _previous(spark, out_state, batch_id, "outcomes", _OUTCOMES_SCHEMA)

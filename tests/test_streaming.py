@@ -114,3 +114,50 @@ def test_refined_upsert_late_copies(spark, sf001, tmp_dir):
     os.symlink(f"{sf001}/refined_notices.parquet", os.path.join(landing, "refined_notices.parquet"))
     got = S.stream_refined_upsert(spark, landing, run_dir=os.path.join(tmp_dir, "run"), files_per_batch=1)
     assert spark_rows(got) == spark_rows(M.refined_upsert(spark, sf001))
+
+
+def test_request_stream_with_key_changes(spark, tmp_dir):
+    import datetime as dt
+    import json
+
+    import pyarrow as pa
+
+    from licita import schemas
+    from licita.operators import requests as R
+
+    folder = os.path.join(tmp_dir, "folder")
+    os.makedirs(folder)
+    docs = []
+    for i, k in enumerate(["A", "A", "B", "C", "D"]):
+        d = {c: None for c in schemas.STORE_COLUMNS}
+        d.update(_id=f"{i:024x}", numeroControlePNCP=k)
+        docs.append(d)
+    spark.createDataFrame(docs, schemas.STORE).write.parquet(os.path.join(folder, "notice_store.parquet"))
+    t0 = dt.datetime(2025, 1, 1)
+    rows = [
+        (1, 1, "update", "A", json.dumps({"numeroControlePNCP": "B"})),
+        (2, 2, "delete", "B", None),
+        (3, 3, "update", "B", json.dumps({"numeroControlePNCP": "C", "srp": True})),
+        (4, 4, "update", "C", json.dumps({"situacaoCompraNome": "x"})),
+        (5, 5, "delete", "A", None),
+        (6, 6, "update", "D", json.dumps({"anoCompra": 1})),
+        (7, 7, "delete", "C", None),
+    ]
+    table = pa.table(
+        {
+            "request_id": pa.array([r[0] for r in rows], pa.int64()),
+            "requested_at": pa.array([t0 + dt.timedelta(minutes=r[1]) for r in rows], pa.timestamp("us", tz="UTC")),
+            "op": [r[2] for r in rows],
+            "pncp_id": [r[3] for r in rows],
+            "new_data": [r[4] for r in rows],
+        }
+    )
+    # Later requests land first, one file per batch.
+    for n, idx in enumerate([[6, 4], [2, 0], [5, 3, 1]]):
+        pq.write_table(table.take(idx), os.path.join(folder, f"notice_requests-{n}.parquet"))
+    got = S.stream_apply_requests(spark, folder, run_dir=os.path.join(tmp_dir, "run"), files_per_batch=1)
+    store = spark.read.parquet(os.path.join(folder, "notice_store.parquet"))
+    expected, resolved = R.run_log(store, spark.read.parquet(*[os.path.join(folder, f"notice_requests-{n}.parquet") for n in range(3)]))
+    assert spark_rows(got) == spark_rows(expected.select(*store.columns))
+    outcomes = S.stream_request_outcomes(spark, os.path.join(tmp_dir, "run"))
+    assert spark_rows(outcomes) == spark_rows(resolved.select("request_id", "op", "outcome", "target_id"))
