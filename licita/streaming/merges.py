@@ -9,13 +9,17 @@ collection is read as the starting rows of untouched keys plus the changes
 grows with the keys touched, not with the collection.
 
 Each micro-batch writes a version numbered by its batch id from the version
-before; a batch replayed after a failure rewrites the same version from the
-same inputs, and a version is recorded as committed only after it is complete,
-which makes the streams exactly-once.
+before; a batch replayed after a failure writes the same version again from
+the same inputs into a new attempt folder, and a version is recorded as
+committed only after it is complete, which makes the streams exactly-once
+without deleting anything.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,30 +34,53 @@ from licita.streaming.sources import landed_stream
 KEY = schemas.KEY
 
 
-def version_path(root: str, batch_id: int, part: str) -> str:
-    return f"{root.rstrip('/')}/data/v={batch_id}/{part}"
+def _attempt_path(root: str, batch_id: int, attempt: str, part: str) -> str:
+    return f"{root.rstrip('/')}/data/v={batch_id}/a={attempt}/{part}"
+
+
+def _committed(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema("batch long, attempt string").parquet(f"{root.rstrip('/')}/committed")
+
+
+def _attempt_of(spark: SparkSession, root: str, batch_id: int) -> str:
+    """The committed write attempt of a batch; a replayed batch may have several, all complete."""
+    row = _committed(spark, root).where(F.col("batch") == batch_id).agg(F.max("attempt").alias("a")).first()
+    if row["a"] is None:
+        raise RuntimeError(f"batch {batch_id} under {root} was never committed")
+    return row["a"]
+
+
+def version_path(spark: SparkSession, root: str, batch_id: int, part: str) -> str:
+    return _attempt_path(root, batch_id, _attempt_of(spark, root, batch_id), part)
 
 
 def _previous(spark: SparkSession, root: str, batch_id: int, part: str, schema) -> DataFrame:
     """A part written by the batch before (empty before the first batch)."""
     if batch_id == 0:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(version_path(root, batch_id - 1, part))
+    return spark.read.schema(schema).parquet(version_path(spark, root, batch_id - 1, part))
 
 
-def _write_version(parts: dict[str, DataFrame], root: str, batch_id: int) -> None:
-    """Write every part of version `batch_id`, then record it as committed; a replay rewrites all."""
+def _write_version(parts: dict[str, DataFrame], root: str, batch_id: int) -> str:
+    """Write every part of version `batch_id` into a fresh attempt folder, then record the attempt.
+
+    Nothing is overwritten or deleted: a batch replayed after a failure writes
+    a new attempt, and the commit record (appended only once the attempt is
+    complete) tells readers which attempt to read. Returns the attempt id.
+    """
+    attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     spark = None
     for name, df in parts.items():
-        df.write.mode("overwrite").parquet(version_path(root, batch_id, name))
+        df.write.mode("errorifexists").parquet(_attempt_path(root, batch_id, attempt, name))
         spark = df.sparkSession
-    marker = spark.createDataFrame([(batch_id,)], "batch long")
-    marker.write.mode("overwrite").parquet(f"{root.rstrip('/')}/committed/v={batch_id}")
+    record = spark.createDataFrame([(batch_id, attempt)], "batch long, attempt string")
+    record.write.mode("append").parquet(f"{root.rstrip('/')}/committed")
+    return attempt
 
 
 def has_versions(spark: SparkSession, root: str) -> bool:
     try:
-        return spark.read.parquet(f"{root.rstrip('/')}/committed").limit(1).count() > 0
+        return _committed(spark, root).limit(1).count() > 0
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return False
@@ -62,8 +89,8 @@ def has_versions(spark: SparkSession, root: str) -> bool:
 
 def latest_part(spark: SparkSession, root: str, part: str, schema) -> DataFrame:
     """A part of the newest committed version under `root`."""
-    newest = spark.read.parquet(f"{root.rstrip('/')}/committed").agg(F.max("v").alias("v")).first()["v"]
-    return spark.read.schema(schema).parquet(version_path(root, newest, part))
+    newest = _committed(spark, root).agg(F.max("batch").alias("b")).first()["b"]
+    return spark.read.schema(schema).parquet(version_path(spark, root, newest, part))
 
 
 def _keys_schema(key: str) -> T.StructType:
@@ -222,13 +249,13 @@ def requests_batch(
     prev_log = _previous(spark, log_root, batch_id, "log", schemas.REQUESTS)
     prev_links = _previous(spark, log_root, batch_id, "links", _LINKS_SCHEMA)
     fresh = batch.dropDuplicates(["request_id"]).join(prev_log.select("request_id"), "request_id", "left_anti")
-    _write_version(
+    attempt = _write_version(
         {"log": prev_log.unionByName(fresh), "links": prev_links.unionByName(_key_links(fresh)).distinct()},
         log_root,
         batch_id,
     )
-    log = spark.read.schema(schemas.REQUESTS).parquet(version_path(log_root, batch_id, "log"))
-    links = spark.read.schema(_LINKS_SCHEMA).parquet(version_path(log_root, batch_id, "links"))
+    log = spark.read.schema(schemas.REQUESTS).parquet(_attempt_path(log_root, batch_id, attempt, "log"))
+    links = spark.read.schema(_LINKS_SCHEMA).parquet(_attempt_path(log_root, batch_id, attempt, "links"))
     fresh = log.join(prev_log.select("request_id"), "request_id", "left_anti")
 
     named = fresh.where(F.col("pncp_id").isNotNull()).select(F.col("pncp_id").alias(KEY))
