@@ -202,7 +202,7 @@ def store_dedupe(spark: SparkSession, folder: str, output: str | None = None) ->
     docs = store(spark, folder)
     first = pick_per_key(docs, KEY, ["_id"], latest=False).select(*schemas.STORE_COLUMNS)
     if output:
-        return sinks.write_version(first, output, inputs=(table_path(folder, "notice_store"),))
+        return sinks.write_version(first, output, inputs=(table_path(folder, "notice_store"),), sort_by=KEY)
     return first
 
 

@@ -21,15 +21,21 @@ def append(df: DataFrame, collection: str) -> DataFrame:
     return df
 
 
-def write_version(df: DataFrame, target: str, inputs: tuple[str, ...] = ()) -> DataFrame:
+def write_version(
+    df: DataFrame, target: str, inputs: tuple[str, ...] = (), sort_by: str | None = None
+) -> DataFrame:
     """Write a new version of a collection to `target` and read it back.
 
     Refuses a target equal to one of the input locations, and fails if the
-    target already exists, so a version is never overwritten. Reading back cuts
-    the lineage: later steps start from the written files.
+    target already exists, so a version is never overwritten. With `sort_by`,
+    rows are sorted by that column within each output file (a local sort, no
+    shuffle), so Parquet statistics let later lookups by key skip row groups.
+    Reading back cuts the lineage: later steps start from the written files.
     """
     if any(_norm(target) == _norm(i) for i in inputs):
         raise ValueError(f"refusing to overwrite an input in place: {target}")
+    if sort_by:
+        df = df.sortWithinPartitions(sort_by)
     df.write.mode("errorifexists").parquet(target)
     return df.sparkSession.read.schema(df.schema).parquet(target)
 
