@@ -73,8 +73,3 @@ def as_int(v: Column) -> Column:
 def as_bool(v: Column) -> Column:
     """The value when it is a JSON boolean, else NULL."""
     return F.when(F.schema_of_variant(v) == "BOOLEAN", F.try_variant_get(v, "$", "boolean"))
-
-
-def to_json_text(v: Column) -> Column:
-    """A VARIANT back to compact JSON text."""
-    return F.to_json(v)
