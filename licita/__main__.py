@@ -20,6 +20,7 @@ MODULES = (notices, store, merges, requests, universities, streams)
 
 
 def find_job(name: str):
+    """The job function of that name from the plan modules."""
     for module in MODULES:
         job = getattr(module, name, None)
         if callable(job) and not name.startswith("_"):
@@ -28,6 +29,7 @@ def find_job(name: str):
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse arguments, run the job, and write or show its result."""
     parser = argparse.ArgumentParser(prog="python -m licita", description="Run one licita job.")
     parser.add_argument("job")
     parser.add_argument("folder")

@@ -46,6 +46,7 @@ def in_range(path: str, low=None, high=None, low_inclusive: bool = True, high_in
 
 
 def is_missing(path: str) -> Column:
+    """True where the path holds no value (NULL or a missing parent)."""
     return F.col(path).isNull()
 
 

@@ -61,6 +61,7 @@ def distinct_pages(pages: DataFrame, max_broadcast_ids: int = MAX_BROADCAST_REPE
 
 
 def http_ok(status: Column) -> Column:
+    """True for a 2xx status; false for anything else, NULL included."""
     return F.coalesce(status.between(200, 299), F.lit(False))
 
 

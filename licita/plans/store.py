@@ -21,10 +21,12 @@ MUNICIPALITY_BROADCAST_ROWS = 20_000
 
 
 def store(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored raw collection of a folder."""
     return read_store(spark, table_path(folder, "notice_store"))
 
 
 def refined(spark: SparkSession, folder: str) -> DataFrame:
+    """The refined collection of a folder."""
     return read_refined(spark, table_path(folder, "refined_notices"))
 
 

@@ -18,6 +18,7 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read Parquet at `path` with a declared schema (no inference pass)."""
     return spark.read.schema(schema).parquet(path)
 
 

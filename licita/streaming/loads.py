@@ -39,6 +39,7 @@ def raw_records(pages: DataFrame) -> DataFrame:
 
 
 def refined_records(pages: DataFrame) -> DataFrame:
+    """Refined rows (page_id, pos and the ten fields) of a stream of pages."""
     recs = P.page_elements(P.classify_pages(pages).drop("body")).where("valid")
     return refine_records(
         recs.withColumn("pos", F.col("pos").cast("int")), doc_col="elem", keep=("page_id", "pos")

@@ -51,6 +51,7 @@ def _attempt_of(spark: SparkSession, root: str, batch_id: int) -> str:
 
 
 def version_path(spark: SparkSession, root: str, batch_id: int, part: str) -> str:
+    """Location of a part of the committed attempt of version `batch_id`."""
     return _attempt_path(root, batch_id, _attempt_of(spark, root, batch_id), part)
 
 
@@ -79,6 +80,7 @@ def _write_version(parts: dict[str, DataFrame], root: str, batch_id: int) -> str
 
 
 def has_versions(spark: SparkSession, root: str) -> bool:
+    """True once a stream has committed at least one version under `root`."""
     try:
         return _committed(spark, root).limit(1).count() > 0
     except Exception as err:

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 def landed_stream(
     spark: SparkSession, folder: str, schema: T.StructType, pattern: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
+    """Stream the Parquet files landing in `folder` (those matching `pattern`), with a declared schema."""
     reader = spark.readStream.schema(schema)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
