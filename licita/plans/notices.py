@@ -321,8 +321,13 @@ def page_gaps(spark: SparkSession, folder: str) -> DataFrame:
     are collected per search.
     """
     pages = _pages(spark, folder)
-    rep = P.page_report(pages.select(*schemas.SEARCH_COLUMNS, "pagina", "page_id", "http_status", "body"))
     search = schemas.SEARCH_COLUMNS
+    # One narrow row per page, read by several branches below: computed once.
+    rep = sinks.materialize(
+        P.page_report(pages.select(*search, "pagina", "page_id", "http_status", "body")).select(
+            *search, "pagina", "outcome", "records"
+        )
+    )
     fetched = (
         rep.where(F.col("outcome").isin(P.LOADED, P.EMPTY)).select(*search, "pagina").distinct()
     )
@@ -392,7 +397,9 @@ def page_walk(spark: SparkSession, folder: str) -> DataFrame:
         [*schemas.SEARCH_COLUMNS, "pagina"],
         ("fetched_at", "page_id"),
     )
-    good = taken.where(F.col("records") > 0).where(F.col("pagina") >= 1)
+    # One row per fetched page number: computed once, since the running sum
+    # below reads its input more than once and each read would parse the pages.
+    good = sinks.materialize(taken.where(F.col("records") > 0).where(F.col("pagina") >= 1))
     # Good page numbers p1 < p2 < ... are reachable while pk == k; k is counted
     # with a skew-safe running sum, so one very long search spreads over tasks.
     numbered = keyed_running_sum(good, schemas.SEARCH_COLUMNS, [F.col("pagina")], F.lit(1), "k")
