@@ -69,3 +69,10 @@ def sequence_hashes(words: np.ndarray, length: int) -> np.ndarray:
     for i in range(length):
         out = out * np.uint64(0xD6E8FEB86659FD93) + words[i : i + count]
     return mix(out)
+
+
+def word_places(data: bytes) -> np.ndarray:
+    """The byte where each word starts."""
+    inside = np.zeros(len(data) + 1, np.int8)
+    inside[1:] = ~_SPACE[np.frombuffer(data, np.uint8)]
+    return np.flatnonzero(np.diff(inside) == 1)
