@@ -16,14 +16,30 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def _same_kind(path: str, value) -> Column:
+    """Whether a path can hold a value of this kind: a number never equals a text.
+
+    Settled while the query is planned, so nothing of it is left in the scan.
+    """
+    if isinstance(value, str):
+        kinds = ["string"]
+    elif isinstance(value, bool):
+        kinds = ["boolean"]
+    elif isinstance(value, (int, float)):
+        kinds = ["tinyint", "smallint", "int", "bigint", "float", "double"]
+    else:
+        return F.lit(True)
+    return F.typeof(F.col(path)).isin(kinds)
+
+
 def equals(path: str, value) -> Column:
-    """Exact equality on a (dotted) column path; never true for NULL."""
-    return F.col(path) == F.lit(value)
+    """Exact equality on a (dotted) column path; never true for NULL or a value of another kind."""
+    return _same_kind(path, value) & (F.col(path) == F.lit(value))
 
 
 def not_equals(path: str, value) -> Column:
     """True unless the path holds exactly `value`; a missing value matches."""
-    return ~F.col(path).eqNullSafe(F.lit(value))
+    return ~(_same_kind(path, value) & F.col(path).eqNullSafe(F.lit(value)))
 
 
 def not_in(path: str, values: Iterable) -> Column:

@@ -124,7 +124,7 @@ def main_run(
     rows = page.select("rank", "refined.*")
     if collection:
         sinks.append(
-            page.select(record_id(F.col("page_id"), F.col("pos"), "g").alias("_id"), "refined.*"), collection
+            page.select(record_id(F.col("page_id"), F.col("pos"), "m").alias("_id"), "refined.*"), collection
         )
     return rows
 

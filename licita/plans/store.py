@@ -92,17 +92,16 @@ def find_by_buyer(spark: SparkSession, folder: str, cnpj: str | None = None) ->
     """Documents of one buyer by exact tax id text; by default the buyer holding most documents."""
     docs = store(spark, folder)
     path = F.col("orgaoEntidade.cnpj")
-    if cnpj is None:
-        wanted = (
-            docs.where(path.isNotNull())
-            .groupBy(path.alias("wanted"))
-            .count()
-            .orderBy(F.desc("count"), F.asc("wanted"))
-            .limit(1)
-            .select("wanted")
-        )
-    else:
-        wanted = spark.range(1).select(F.lit(cnpj).alias("wanted"))
+    if cnpj is not None:
+        return docs.where(finds.equals("orgaoEntidade.cnpj", cnpj)).select("_id", KEY)
+    wanted = (
+        docs.where(path.isNotNull())
+        .groupBy(path.alias("wanted"))
+        .count()
+        .orderBy(F.desc("count"), F.asc("wanted"))
+        .limit(1)
+        .select("wanted")
+    )
     return docs.join(F.broadcast(wanted), path == F.col("wanted")).select("_id", KEY)
 
 

@@ -43,12 +43,15 @@ def write_version(
 def work_root(spark: SparkSession) -> str:
     """Shared folder for job state: the session's checkpoint folder.
 
-    Uses `spark.checkpoint.dir` (the cluster's shared checkpoint location);
-    without it, a folder under the SQL warehouse.
+    Uses `spark.checkpoint.dir` (the cluster's shared checkpoint location).
+    Without it, a local session uses a folder under its SQL warehouse; on a
+    cluster that folder may exist on one machine only, so the setting is required.
     """
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
         return _norm(conf)
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return _norm(spark.conf.get("spark.sql.warehouse.dir")) + "/_licita_work"
 
 

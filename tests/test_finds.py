@@ -73,3 +73,11 @@ def test_pages_concatenate_to_the_whole_order(spark, sf001):
     assert ranks == list(range(1, len(ranks) + 1))
     ids = [r["_id"] for page in pages for r in page]
     assert len(ids) == len(set(ids))
+
+
+def test_a_number_never_equals_a_text(spark):
+    df = spark.createDataFrame([("01612612000106", 6), ("abc", None)], "code string, kind int")
+    assert df.where(finds.equals("code", 1612612000106)).count() == 0
+    assert df.where(finds.equals("kind", "6")).count() == 0
+    assert df.where(finds.equals("kind", 6)).count() == 1
+    assert df.where(finds.not_equals("code", 1)).count() == 2

@@ -161,3 +161,11 @@ def test_request_stream_with_key_changes(spark, tmp_dir):
     assert spark_rows(got) == spark_rows(expected.select(*store.columns))
     outcomes = S.stream_request_outcomes(spark, os.path.join(tmp_dir, "run"))
     assert spark_rows(outcomes) == spark_rows(resolved.select("request_id", "op", "outcome", "target_id"))
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf0001, tmp_dir):
+    for table in ("notice_pages", "notice_store"):
+        rows = spark.read.parquet(f"{sf0001}/{table}.parquet")
+        rows.repartition(3).write.parquet(f"{tmp_dir}/{table}.parquet")
+    got = S.stream_refined_load(spark, tmp_dir).count()
+    assert got == N.refined_load(spark, sf0001).count() > 0
