@@ -6,10 +6,11 @@ places, the second ranks the places, and each further coordinate shifts the
 circle by one. Bands of four coordinates bring likely pairs together, and a
 pair is linked only when the full sets overlap enough.
 
-Texts with equal sets are merged first. Within a band's bucket, each text is then
-compared with one earlier text, which settles most buckets; only pairs that are
-still in different components after that are compared one by one. So a group of
-copies costs about one comparison for each text, and no link is lost.
+Texts with equal sets are merged first. Each text is then compared with one other
+that shares a bucket, twice over, which settles most buckets; only pairs that are
+still in different components after that, and have enough shingles that any other text
+has, are compared one by one. So a group of copies costs a few comparisons for
+each text, and no link is lost.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ BANDS, ROWS = 32, 4
 # Of 128 signature bits, a pair with similarity 0.75 differs in 16 on average and in over 38 once in 10^8 times.
 BITS_APART = 38
 PARTS = 16
+# Rounds in which each text is compared with one other before the remaining pairs are.
+HOOKS = 2
 
 _SHIFTS = np.arange(BANDS * ROWS, dtype=np.uint32)[:, None]
 
@@ -112,6 +115,32 @@ def _linked(pairs: DataFrame, texts: DataFrame, threshold: int) -> DataFrame:
     return rows.select("a", "b", "data").mapInArrow(_overlaps(threshold), "a long, b long")
 
 
+def _with_roots(members: DataFrame, roots: DataFrame) -> DataFrame:
+    at = members.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    return at.withColumn("root", F.coalesce("root", "doc_id"))
+
+
+def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sets = [shingle_set(x.as_py()) for x in batch.column("data")]
+        ids = np.repeat(np.asarray(batch.column("doc_id")), [len(s) for s in sets])
+        shingles = np.concatenate([np.zeros(0, np.uint64), *sets]).view(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(shingles), pa.array(ids, pa.int64())], ["shingle", "doc_id"])
+
+
+def _common(texts: DataFrame) -> DataFrame:
+    """`common`: how many of a text's shingles any other of these texts has.
+
+    Two texts can't have more than that in common, which rules out most copies
+    with many changes of their own without comparing them with each other copy.
+    """
+    rows = texts.mapInArrow(_shingle_rows, "shingle long, doc_id long")
+    alone = rows.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("other")).groupBy("doc_id")
+    alone = alone.agg(F.count_if(F.col("doc_id") == F.col("other")).alias("alone"))
+    sizes = rows.groupBy("doc_id").agg(F.count(F.lit(1)).alias("all")).join(alone, "doc_id", "left")
+    return sizes.select("doc_id", (F.col("all") - F.coalesce("alone", F.lit(0))).alias("common"))
+
+
 def near_duplicates(docs: DataFrame, threshold: int = 75) -> DataFrame:
     """Components of near-duplicate texts: `doc_id`, `n_shingles`, `component_id`, one row per row of `docs`.
 
@@ -130,32 +159,45 @@ def near_duplicates(docs: DataFrame, threshold: int = 75) -> DataFrame:
     reps = sketches.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     members = reps.select("doc_id", "n", "b1", "b2", F.posexplode("bands").alias("band", "value"))
     bucket = ["band", "value"]
-    shared = members.groupBy(*bucket).agg(F.min("doc_id").alias("lowest"), F.count(F.lit(1)).alias("rows")).where("rows > 1")
-    members = staged(members.join(shared, bucket))
-
-    # First one comparison for each text: with the earliest text that shares a bucket.
-    parents = members.groupBy("doc_id").agg(F.min("lowest").alias("a")).where("a < doc_id").select("a", F.col("doc_id").alias("b"))
-    links = staged(_linked(parents, texts, threshold))
-    roots = connected(links)
-
-    # Then the pairs of a bucket that are still apart, unless their sizes or signatures rule them out.
-    at = members.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+    shared = members.groupBy(*bucket).agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
+    members = staged(members.join(shared.select(*bucket), bucket))
+
+    # Rounds with one comparison for each text: with the lowest component root it shares a bucket with.
+    tried = links = roots = None
+    for _ in range(HOOKS):
+        at = members.select(*bucket, "doc_id")
+        if roots is None:
+            at = at.withColumn("root", F.col("doc_id"))
+        else:
+            at = _with_roots(at, roots)
+        lowest = at.groupBy(*bucket).agg(F.min("root").alias("a"))
+        hooks = at.join(lowest, bucket).groupBy("doc_id", "root").agg(F.min("a").alias("a")).where("a < root")
+        hooks = hooks.select("a", F.col("doc_id").alias("b"))
+        hooks = staged(hooks if tried is None else hooks.join(tried, ["a", "b"], "left_anti"))
+        found = staged(_linked(hooks, texts, threshold))
+        tried = hooks if tried is None else tried.unionAll(hooks)
+        links = found if links is None else links.unionAll(found)
+        roots = connected(links)
+
+    # Then the pairs of a bucket that are still apart, unless numbers that bound their similarity rule them out.
+    at = _with_roots(members, roots)
     mixed = at.groupBy(*bucket).agg(F.min("root").alias("r1"), F.max("root").alias("r2")).where("r1 < r2").select(*bucket)
     at = staged(at.join(mixed, bucket, "left_semi").select(*bucket, "doc_id", "n", "b1", "b2", "root"))
+    at = staged(at.join(_common(texts.join(at.select("doc_id").distinct(), "doc_id")), "doc_id"))
     x, y = at.alias("x"), at.alias("y")
     apart = F.bit_count(F.col("x.b1").bitwiseXOR(F.col("y.b1"))) + F.bit_count(F.col("x.b2").bitwiseXOR(F.col("y.b2")))
+    most = F.least("x.common", "y.common")
     close = (
         (F.col("x.band") == F.col("y.band"))
         & (F.col("x.value") == F.col("y.value"))
         & (F.col("x.doc_id") < F.col("y.doc_id"))
         & (F.col("x.root") != F.col("y.root"))
-        & (F.least("x.n", "y.n") * 100 >= F.greatest("x.n", "y.n") * threshold)
+        & (most * 100 >= (F.col("x.n") + F.col("y.n") - most) * threshold)
         & (apart <= BITS_APART)
     )
     pairs = x.join(y, close).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
-    pairs = staged(pairs.join(parents, ["a", "b"], "left_anti"))
-    more = _linked(pairs, texts, threshold)
-    roots = staged(connected(links.unionAll(more)))
+    pairs = staged(pairs.join(tried, ["a", "b"], "left_anti"))
+    roots = staged(connected(links.unionAll(_linked(pairs, texts, threshold))))
 
     classes = firsts.join(roots.withColumnRenamed("node", "first"), "first", "left")
     classes = classes.select(*whole, F.coalesce("root", "first").alias("component_id"))
