@@ -184,7 +184,10 @@ def near_duplicates(docs: DataFrame, threshold: int = 75) -> DataFrame:
     mixed = at.groupBy(*bucket).agg(F.min("root").alias("r1"), F.max("root").alias("r2")).where("r1 < r2").select(*bucket)
     at = staged(at.join(mixed, bucket, "left_semi").select(*bucket, "doc_id", "n", "b1", "b2", "root"))
     at = staged(at.join(_common(texts.join(at.select("doc_id").distinct(), "doc_id")), "doc_id"))
+    at = at.join(reps.select("doc_id", "bands"), "doc_id")
     x, y = at.alias("x"), at.alias("y")
+    # A pair that shares several bands comes up in the first of them only.
+    first_band = F.array_position(F.zip_with("x.bands", "y.bands", lambda p, q: p == q), F.lit(True)) - 1
     apart = F.bit_count(F.col("x.b1").bitwiseXOR(F.col("y.b1"))) + F.bit_count(F.col("x.b2").bitwiseXOR(F.col("y.b2")))
     most = F.least("x.common", "y.common")
     close = (
@@ -194,8 +197,9 @@ def near_duplicates(docs: DataFrame, threshold: int = 75) -> DataFrame:
         & (F.col("x.root") != F.col("y.root"))
         & (most * 100 >= (F.col("x.n") + F.col("y.n") - most) * threshold)
         & (apart <= BITS_APART)
+        & (first_band == F.col("x.band"))
     )
-    pairs = x.join(y, close).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
+    pairs = x.join(y, close).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
     pairs = staged(pairs.join(tried, ["a", "b"], "left_anti"))
     roots = staged(connected(links.unionAll(_linked(pairs, texts, threshold))))
 
