@@ -16,10 +16,11 @@ each text, and no link is lost.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from licita.llm.components import connected
@@ -31,6 +32,8 @@ SHINGLE = 5
 BANDS, ROWS = 32, 4
 # Of 128 signature bits, a pair with similarity 0.75 differs in 16 on average and in over 38 once in 10^8 times.
 BITS_APART = 38
+# Each text's set as parities: bit i tells whether an odd number of its shingles falls on place i of these.
+PLACES = 1024
 PARTS = 16
 # Rounds in which each text is compared with one other before the remaining pairs are.
 HOOKS = 2
@@ -60,6 +63,12 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return lowest
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """The set as `PLACES` bits. Two sets differ in at least as many shingles as their bits differ in places."""
+    places = (mix(shingles + np.uint64(3)) % np.uint64(PLACES)).astype(np.int64)
+    return np.packbits((np.bincount(places, minlength=PLACES) & 1).astype(np.uint8)).view(np.int64)
+
+
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     weights = mix(np.arange(ROWS, dtype=np.uint64) + np.uint64(77)) | np.uint64(1)
     for batch in batches:
@@ -67,18 +76,19 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for data in batch.column("data"):
             s = shingle_set(data.as_py())
             if not len(s):
-                rows.append((0, None, None, None, None, None))
+                rows.append((0, None, None, None, None, None, None))
                 continue
             sig = signature(s)
             bands = mix((sig.reshape(BANDS, ROWS) * weights).sum(axis=1, dtype=np.uint64)).view(np.int64)
             # The ranks' low bits are even; a spread of each gives one fair bit.
             bits = np.packbits((mix(sig.astype(np.uint64)) & np.uint64(1)).astype(np.uint8)).view(np.int64)
             whole = np.array([s.sum(dtype=np.uint64), np.bitwise_xor.reduce(mix(s))], np.uint64).view(np.int64)
-            rows.append((len(s), int(whole[0]), int(whole[1]), int(bits[0]), int(bits[1]), bands))
-        columns = zip(*rows, strict=True) if rows else [[]] * 6
-        kinds = [pa.int64()] * 5 + [pa.list_(pa.int64())]
+            rows.append((len(s), int(whole[0]), int(whole[1]), int(bits[0]), int(bits[1]), parities(s), bands))
+        columns = zip(*rows, strict=True) if rows else [[]] * 7
+        kinds = [pa.int64()] * 5 + [pa.list_(pa.int64())] * 2
         arrays = [pa.array(list(c), k) for c, k in zip(columns, kinds, strict=True)]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *arrays], ["doc_id", "n", "s1", "s2", "b1", "b2", "bands"])
+        names = ["doc_id", "n", "s1", "s2", "b1", "b2", "parities", "bands"]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *arrays], names)
 
 
 def _overlaps(threshold: int):
@@ -151,7 +161,7 @@ def near_duplicates(docs: DataFrame, threshold: int = 75) -> DataFrame:
     texts are equal, and must not differ otherwise. An empty table gives an empty result.
     """
     texts = docs.where("doc_id is not null").select("doc_id", F.col("text").cast("binary").alias("data"))
-    kinds = "doc_id long, n long, s1 long, s2 long, b1 long, b2 long, bands array<long>"
+    kinds = "doc_id long, n long, s1 long, s2 long, b1 long, b2 long, parities array<long>, bands array<long>"
     sketches = staged(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("data")).mapInArrow(_sketches, kinds))
 
     whole = ["n", "s1", "s2"]
@@ -184,12 +194,14 @@ def near_duplicates(docs: DataFrame, threshold: int = 75) -> DataFrame:
     mixed = at.groupBy(*bucket).agg(F.min("root").alias("r1"), F.max("root").alias("r2")).where("r1 < r2").select(*bucket)
     at = staged(at.join(mixed, bucket, "left_semi").select(*bucket, "doc_id", "n", "b1", "b2", "root"))
     at = staged(at.join(_common(texts.join(at.select("doc_id").distinct(), "doc_id")), "doc_id"))
-    at = at.join(reps.select("doc_id", "bands"), "doc_id")
+    at = at.join(reps.select("doc_id", "parities", "bands"), "doc_id")
     x, y = at.alias("x"), at.alias("y")
     # A pair that shares several bands comes up in the first of them only.
     first_band = F.array_position(F.zip_with("x.bands", "y.bands", lambda p, q: p == q), F.lit(True)) - 1
     apart = F.bit_count(F.col("x.b1").bitwiseXOR(F.col("y.b1"))) + F.bit_count(F.col("x.b2").bitwiseXOR(F.col("y.b2")))
     most = F.least("x.common", "y.common")
+    words = [F.bit_count(F.col("x.parities")[i].bitwiseXOR(F.col("y.parities")[i])) for i in range(PLACES // 64)]
+    differ = reduce(Column.__add__, words)
     close = (
         (F.col("x.band") == F.col("y.band"))
         & (F.col("x.value") == F.col("y.value"))
@@ -197,6 +209,7 @@ def near_duplicates(docs: DataFrame, threshold: int = 75) -> DataFrame:
         & (F.col("x.root") != F.col("y.root"))
         & (most * 100 >= (F.col("x.n") + F.col("y.n") - most) * threshold)
         & (apart <= BITS_APART)
+        & (differ * (100 + threshold) <= (F.col("x.n") + F.col("y.n")) * (100 - threshold))
         & (first_band == F.col("x.band"))
     )
     pairs = x.join(y, close).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
