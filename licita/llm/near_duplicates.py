@@ -8,9 +8,9 @@ pair is linked only when the full sets overlap enough.
 
 Texts with equal sets are merged first. Each text is then compared with one other
 that shares a bucket, twice over, which settles most buckets; only pairs that are
-still in different components after that, and have enough shingles that any other text
-has, are compared one by one. So a group of copies costs a few comparisons for
-each text, and no link is lost.
+still in different components after that, and whose sets can't differ too much by
+their parities, are compared one by one. So a group of copies costs a few
+comparisons for each text, and no link is lost.
 """
 
 from __future__ import annotations
@@ -130,27 +130,6 @@ def _with_roots(members: DataFrame, roots: DataFrame) -> DataFrame:
     return at.withColumn("root", F.coalesce("root", "doc_id"))
 
 
-def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sets = [shingle_set(x.as_py()) for x in batch.column("data")]
-        ids = np.repeat(np.asarray(batch.column("doc_id")), [len(s) for s in sets])
-        shingles = np.concatenate([np.zeros(0, np.uint64), *sets]).view(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(shingles), pa.array(ids, pa.int64())], ["shingle", "doc_id"])
-
-
-def _common(texts: DataFrame) -> DataFrame:
-    """`common`: how many of a text's shingles any other of these texts has.
-
-    Two texts can't have more than that in common, which rules out most copies
-    with many changes of their own without comparing them with each other copy.
-    """
-    rows = texts.mapInArrow(_shingle_rows, "shingle long, doc_id long")
-    alone = rows.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("other")).groupBy("doc_id")
-    alone = alone.agg(F.count_if(F.col("doc_id") == F.col("other")).alias("alone"))
-    sizes = rows.groupBy("doc_id").agg(F.count(F.lit(1)).alias("all")).join(alone, "doc_id", "left")
-    return sizes.select("doc_id", (F.col("all") - F.coalesce("alone", F.lit(0))).alias("common"))
-
-
 def near_duplicates(docs: DataFrame, threshold: int = 75) -> DataFrame:
     """Components of near-duplicate texts: `doc_id`, `n_shingles`, `component_id`, one row per row of `docs`.
 
@@ -193,13 +172,11 @@ def near_duplicates(docs: DataFrame, threshold: int = 75) -> DataFrame:
     at = _with_roots(members, roots)
     mixed = at.groupBy(*bucket).agg(F.min("root").alias("r1"), F.max("root").alias("r2")).where("r1 < r2").select(*bucket)
     at = staged(at.join(mixed, bucket, "left_semi").select(*bucket, "doc_id", "n", "b1", "b2", "root"))
-    at = staged(at.join(_common(texts.join(at.select("doc_id").distinct(), "doc_id")), "doc_id"))
     at = at.join(reps.select("doc_id", "parities", "bands"), "doc_id")
     x, y = at.alias("x"), at.alias("y")
     # A pair that shares several bands comes up in the first of them only.
     first_band = F.array_position(F.zip_with("x.bands", "y.bands", lambda p, q: p == q), F.lit(True)) - 1
     apart = F.bit_count(F.col("x.b1").bitwiseXOR(F.col("y.b1"))) + F.bit_count(F.col("x.b2").bitwiseXOR(F.col("y.b2")))
-    most = F.least("x.common", "y.common")
     words = [F.bit_count(F.col("x.parities")[i].bitwiseXOR(F.col("y.parities")[i])) for i in range(PLACES // 64)]
     differ = reduce(Column.__add__, words)
     close = (
@@ -207,7 +184,6 @@ def near_duplicates(docs: DataFrame, threshold: int = 75) -> DataFrame:
         & (F.col("x.value") == F.col("y.value"))
         & (F.col("x.doc_id") < F.col("y.doc_id"))
         & (F.col("x.root") != F.col("y.root"))
-        & (most * 100 >= (F.col("x.n") + F.col("y.n") - most) * threshold)
         & (apart <= BITS_APART)
         & (differ * (100 + threshold) <= (F.col("x.n") + F.col("y.n")) * (100 - threshold))
         & (first_band == F.col("x.band"))
