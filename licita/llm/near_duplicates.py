@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from licita.llm.components import connected
 from licita.llm.hashing import mix, sequence_hashes, word_hashes
 from licita.llm.tables import read, staged
+from licita.operators.keys import bounded_broadcast
 
 SHINGLE = 5
 # 32 bands of 4: a pair with similarity 0.75 shares no band once in 200,000 times.
@@ -35,6 +36,8 @@ BITS_APART = 38
 # Each text's set as parities: bit i tells whether an odd number of its shingles falls on place i of these.
 PLACES = 1024
 PARTS = 16
+# Ids of texts to compare are sent to every task up to this many, and joined by a shuffle beyond.
+MOST_SENT = 2_000_000
 # Rounds in which each text is compared with one other before the remaining pairs are.
 HOOKS = 2
 
@@ -79,7 +82,8 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 rows.append((0, None, None, None, None, None, None))
                 continue
             sig = signature(s)
-            bands = mix((sig.reshape(BANDS, ROWS) * weights).sum(axis=1, dtype=np.uint64)).view(np.int64)
+            bands = mix((sig.reshape(BANDS, ROWS) * weights).sum(axis=1, dtype=np.uint64))
+            bands = mix(bands + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
             # The ranks' low bits are even; a spread of each gives one fair bit.
             bits = np.packbits((mix(sig.astype(np.uint64)) & np.uint64(1)).astype(np.uint8)).view(np.int64)
             whole = np.array([s.sum(dtype=np.uint64), np.bitwise_xor.reduce(mix(s))], np.uint64).view(np.int64)
@@ -145,22 +149,26 @@ def near_duplicates(docs: DataFrame, threshold: int = 75) -> DataFrame:
 
     whole = ["n", "s1", "s2"]
     firsts = staged(sketches.where("n > 0 and doc_id is not null").groupBy(*whole).agg(F.min("doc_id").alias("first")))
-    reps = sketches.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    members = reps.select("doc_id", "n", "b1", "b2", F.posexplode("bands").alias("band", "value"))
-    bucket = ["band", "value"]
-    shared = members.groupBy(*bucket).agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
-    members = staged(members.join(shared.select(*bucket), bucket))
+    reps = sketches.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
+    members = reps.select("doc_id", F.explode("bands").alias("bucket"))
+    shared = members.groupBy("bucket").agg(F.min("doc_id").alias("d1"), F.max("doc_id").alias("d2")).where("d1 < d2")
+    members = staged(members.join(shared.select("bucket"), "bucket").distinct())
+    # Only texts that share a bucket are compared, so the others need not move.
+    partnered = bounded_broadcast(staged(members.select("doc_id").distinct()), MOST_SENT)
+    texts = staged(texts.join(partnered, "doc_id", "left_semi"))
+    traits = sketches.join(partnered, "doc_id", "left_semi").select("doc_id", "n", "b1", "b2", "parities", "bands")
+    traits = traits.dropDuplicates(["doc_id"])
 
     # Rounds with one comparison for each text: with the lowest component root it shares a bucket with.
     tried = links = roots = None
     for _ in range(HOOKS):
-        at = members.select(*bucket, "doc_id")
+        at = members.select("bucket", "doc_id")
         if roots is None:
             at = at.withColumn("root", F.col("doc_id"))
         else:
             at = _with_roots(at, roots)
-        lowest = at.groupBy(*bucket).agg(F.min("root").alias("a"))
-        hooks = at.join(lowest, bucket).groupBy("doc_id", "root").agg(F.min("a").alias("a")).where("a < root")
+        lowest = at.groupBy("bucket").agg(F.min("root").alias("a"))
+        hooks = at.join(lowest, "bucket").groupBy("doc_id", "root").agg(F.min("a").alias("a")).where("a < root")
         hooks = hooks.select("a", F.col("doc_id").alias("b"))
         hooks = staged(hooks if tried is None else hooks.join(tried, ["a", "b"], "left_anti"))
         found = staged(_linked(hooks, texts, threshold))
@@ -170,23 +178,22 @@ def near_duplicates(docs: DataFrame, threshold: int = 75) -> DataFrame:
 
     # Then the pairs of a bucket that are still apart, unless numbers that bound their similarity rule them out.
     at = _with_roots(members, roots)
-    mixed = at.groupBy(*bucket).agg(F.min("root").alias("r1"), F.max("root").alias("r2")).where("r1 < r2").select(*bucket)
-    at = staged(at.join(mixed, bucket, "left_semi").select(*bucket, "doc_id", "n", "b1", "b2", "root"))
-    at = at.join(reps.select("doc_id", "parities", "bands"), "doc_id")
+    mixed = at.groupBy("bucket").agg(F.min("root").alias("r1"), F.max("root").alias("r2")).where("r1 < r2").select("bucket")
+    at = staged(at.join(mixed, "bucket", "left_semi").select("bucket", "doc_id", "root"))
+    at = at.join(traits, "doc_id")
     x, y = at.alias("x"), at.alias("y")
-    # A pair that shares several bands comes up in the first of them only.
-    first_band = F.array_position(F.zip_with("x.bands", "y.bands", lambda p, q: p == q), F.lit(True)) - 1
+    # A pair that shares several buckets comes up in the first of them only.
+    first = F.array_intersect("x.bands", "y.bands")[0]
     apart = F.bit_count(F.col("x.b1").bitwiseXOR(F.col("y.b1"))) + F.bit_count(F.col("x.b2").bitwiseXOR(F.col("y.b2")))
     words = [F.bit_count(F.col("x.parities")[i].bitwiseXOR(F.col("y.parities")[i])) for i in range(PLACES // 64)]
     differ = reduce(Column.__add__, words)
     close = (
-        (F.col("x.band") == F.col("y.band"))
-        & (F.col("x.value") == F.col("y.value"))
+        (F.col("x.bucket") == F.col("y.bucket"))
         & (F.col("x.doc_id") < F.col("y.doc_id"))
         & (F.col("x.root") != F.col("y.root"))
         & (apart <= BITS_APART)
         & (differ * (100 + threshold) <= (F.col("x.n") + F.col("y.n")) * (100 - threshold))
-        & (first_band == F.col("x.band"))
+        & (first == F.col("x.bucket"))
     )
     pairs = x.join(y, close).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
     pairs = staged(pairs.join(tried, ["a", "b"], "left_anti"))
