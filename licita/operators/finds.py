@@ -10,10 +10,16 @@ null-safe comparison. All of these are meant for `where`.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# Bits of each whole-number type.
+WHOLE_BITS = {T.ByteType(): 8, T.ShortType(): 16, T.IntegerType(): 32, T.LongType(): 64}
 
 
 def _same_kind(path: str, value) -> Column:
@@ -88,3 +94,55 @@ def text_prefix_range(path: str, first: str, last: str) -> Column:
     """
     succ = last[:-1] + chr(ord(last[-1]) + 1)
     return (F.col(path) >= first) & (F.col(path) < succ)
+
+
+def type_at(schema: T.StructType, path: str) -> T.DataType | None:
+    """Type of a (dotted) path, None if there is no such field; case counts."""
+    found: T.DataType | None = schema
+    for name in path.split("."):
+        fields = found.fields if isinstance(found, T.StructType) else []
+        found = next((f.dataType for f in fields if f.name == name), None)
+    return found
+
+
+def holds(schema: T.StructType, path: str, value: str | bool | int | float | None) -> Column:
+    """Whether a path holds exactly this value, whatever its type.
+
+    A text equals only the same text, a number only a numeric field of equal value and
+    a boolean only a boolean. None matches a null field, a null parent and a
+    path that does not exist.
+    """
+    kind = type_at(schema, path)
+    if kind is None:
+        return F.lit(value is None)
+    field = F.col(".".join(f"`{name}`" for name in path.split(".")))
+    if value is None:
+        return field.isNull()
+    if isinstance(value, str):
+        # Half of a surrogate pair is not text, so no stored text holds it.
+        possible = kind == T.StringType() and not any("\ud800" <= c <= "\udfff" for c in value)
+    elif isinstance(value, bool):
+        possible = kind == T.BooleanType()
+    elif not abs(value) < 2**1023:
+        possible = False
+    elif kind in WHOLE_BITS:
+        limit = 2 ** (WHOLE_BITS[kind] - 1)
+        possible = value == int(value) and -limit <= value < limit
+        value = int(value)
+    else:
+        possible = isinstance(kind, (T.FloatType, T.DoubleType)) and float(value) == value
+        value = float(value) if possible else value
+    return field == F.lit(value).cast(kind) if possible else F.lit(False)
+
+
+def holds_all(schema: T.StructType, wanted: Mapping[str, str | bool | int | float | None]) -> Column:
+    """Whether every path of a mapping holds its value; an empty mapping matches everything."""
+    return reduce(and_, (holds(schema, path, value) for path, value in wanted.items()), F.lit(True))
+
+
+def find(documents: DataFrame, wanted: Mapping[str, str | bool | int | float | None], limit: int = 0) -> DataFrame:
+    """Documents whose paths hold the wanted values; with a limit, the first so many by _id."""
+    if limit < 0:
+        raise ValueError("limit must be >= 0")
+    hits = documents.where(holds_all(documents.schema, wanted))
+    return hits.orderBy("_id").limit(limit) if limit else hits

@@ -270,6 +270,20 @@ def refined_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return pick_per_key(rows, "id", ["_id"], latest=True).select(*[f.name for f in schemas.REFINED.fields])
 
 
+def state_month_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per state and publication month of the current refined rows: notices and their estimated total.
+
+    A publication day that is no real date counts under a null month.
+    """
+    day = F.col("data_publicacao")
+    month = F.when(is_calendar_day(day), F.substring(day, 1, 7))
+    return (
+        refined_snapshot(spark, folder)
+        .groupBy("uf", month.alias("month"))
+        .agg(F.count(F.lit(1)).alias("notices"), F.sum("valor").alias("estimated_total"))
+    )
+
+
 def refined_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
     """Refined ids held by two or more rows: copies and distinct versions of the ten fields."""
     rows = refined(spark, folder).where(F.col("id").isNotNull())

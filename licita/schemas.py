@@ -138,3 +138,12 @@ MUNICIPALITIES = T.StructType(
         T.StructField("uf_nome", S),
     ]
 )
+
+SAVED_FINDS = T.StructType(
+    [
+        T.StructField("find_id", T.LongType()),
+        T.StructField("collection", S),
+        T.StructField("query", S),
+        T.StructField("max_docs", T.IntegerType()),
+    ]
+)

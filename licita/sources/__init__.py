@@ -5,6 +5,7 @@ from licita.sources.landed import (
     read_notice_pages,
     read_refined,
     read_requests,
+    read_saved_finds,
     read_store,
     read_table,
     read_university_pages,
@@ -16,6 +17,7 @@ __all__ = [
     "read_notice_pages",
     "read_refined",
     "read_requests",
+    "read_saved_finds",
     "read_store",
     "read_table",
     "read_university_pages",

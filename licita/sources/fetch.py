@@ -13,14 +13,16 @@ requests; tests and replays pass their own.
 from __future__ import annotations
 
 import datetime as dt
-import urllib.error
+import hashlib
+import http.client
+import json
 import urllib.parse
-import urllib.request
+import uuid
 from collections.abc import Callable, Iterator
+from itertools import count
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from licita import schemas
@@ -30,6 +32,8 @@ NOTICE_SEARCH_URL = "https://pncp.gov.br/api/consulta/v1/contratacoes/publicacao
 UNIVERSITY_SEARCH_URL = "http://universities.hipolabs.com/search"
 NOTICE_TIMEOUT = 30
 UNIVERSITY_TIMEOUT = 30
+# Status landed for a request that got no response.
+NO_RESPONSE = 599
 
 # Request column and the wire parameter it is sent as; optional ones are sent only when not null.
 NOTICE_PARAMS = [
@@ -46,18 +50,36 @@ NOTICE_PARAMS = [
 Fetcher = Callable[[dict, dict], tuple[int, str]]
 
 
-def http_fetcher(url: str, timeout: int) -> Fetcher:
-    """A fetcher doing GET `url?params`, returning the status and body text even for errors."""
+class HttpFetcher:
+    """GET requests to one service over a connection that stays open between requests.
 
-    def fetch(params: dict, row: dict) -> tuple[int, str]:
-        query = urllib.parse.urlencode(params)
-        try:
-            with urllib.request.urlopen(f"{url}?{query}", timeout=timeout) as resp:
-                return resp.status, resp.read().decode("utf-8", errors="replace")
-        except urllib.error.HTTPError as err:
-            return err.code, err.read().decode("utf-8", errors="replace")
+    Each task works with its own copy, and so with its own connection. Error
+    responses are returned like any other. A request that gets no response at
+    all, after one more try on a new connection, has status NO_RESPONSE and the reason as body.
+    """
 
-    return fetch
+    def __init__(self, url: str, timeout: int):
+        self.url, self.timeout = urllib.parse.urlsplit(url), timeout
+        self.connection: http.client.HTTPConnection | None = None
+
+    def __call__(self, params: dict, row: dict) -> tuple[int, str]:
+        target = f"{self.url.path}?{urllib.parse.urlencode(params)}"
+        reason = ""
+        for _ in range(2):
+            try:
+                if self.connection is None:
+                    secure = self.url.scheme == "https"
+                    kind = http.client.HTTPSConnection if secure else http.client.HTTPConnection
+                    self.connection = kind(self.url.netloc, timeout=self.timeout)
+                self.connection.request("GET", target)
+                response = self.connection.getresponse()
+                return response.status, response.read().decode("utf-8", errors="replace")
+            except (OSError, http.client.HTTPException) as error:
+                reason = repr(error)
+                if self.connection is not None:
+                    self.connection.close()
+                self.connection = None
+        return NO_RESPONSE, reason
 
 
 def notice_params(row: dict) -> dict:
@@ -106,7 +128,7 @@ def fetch_notice_pages(
     `requests` holds the request columns of the landed page table plus a
     unique `page_id`. `partitions` bounds how many fetches run at once.
     """
-    fetcher = fetcher or http_fetcher(NOTICE_SEARCH_URL, NOTICE_TIMEOUT)
+    fetcher = fetcher or HttpFetcher(NOTICE_SEARCH_URL, NOTICE_TIMEOUT)
     cols = [f.name for f in schemas.NOTICE_PAGES.fields if f.name not in ("fetched_at", "http_status", "body")]
     extra = [c for c in requests.columns if c not in cols]
     reqs = requests.select(*cols, *extra)
@@ -117,22 +139,87 @@ def fetch_notice_pages(
     return fetched.select(*[f.name for f in schemas.NOTICE_PAGES.fields])
 
 
-def search_pages(searches: DataFrame, pages: int) -> DataFrame:
-    """Request rows for pages 1..`pages` of each search, with deterministic page ids.
+def page_state(status: int, body: str | None) -> str:
+    """What a response says about its search: "full", "empty" (the search has ended) or "failed"."""
+    if not 200 <= status < 300:
+        return "failed"
+    if body is None or not body.strip():
+        return "empty"
+    try:
+        found = json.loads(body)
+    except (ValueError, RecursionError):
+        return "failed"
+    if isinstance(found, dict):
+        found = found.get("data", [found])
+    return "full" if found else "empty"
+
+
+def _page_id(run: str, row: dict) -> int:
+    """Id of one response: its run, search and page decide, so a repeated task gives the same."""
+    key = json.dumps([run, *(None if pd.isna(row[c]) else str(row[c]) for c in [*schemas.SEARCH_COLUMNS, "pagina"])])
+    return int.from_bytes(hashlib.blake2b(key.encode(), digest_size=8).digest(), "big", signed=True)
+
+
+def _walk_partitions(fetcher: Fetcher, run: str, tries: int, failures: int):
+    def walk(row: dict) -> Iterator[dict]:
+        failed = 0
+        for page in count(1):
+            asked = row | {"pagina": page}
+            for _ in range(tries):
+                status, body = fetcher(notice_params(asked), asked)
+                state = page_state(status, body)
+                if state != "failed":
+                    break
+            yield asked | {
+                "page_id": _page_id(run, asked),
+                "fetched_at": pd.Timestamp(dt.datetime.now(dt.timezone.utc)),
+                "http_status": int(status),
+                "body": body,
+            }
+            failed = failed + 1 if state == "failed" else 0
+            if state == "empty" or failed == failures:
+                return
+
+    def work(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        columns = [f.name for f in schemas.NOTICE_PAGES.fields]
+        for batch in batches:
+            for row in batch.astype(object).where(batch.notna(), None).to_dict("records"):
+                for response in walk(row):
+                    # One page at a time: a long search is never held in memory.
+                    yield pd.DataFrame([response], columns=columns).astype({"codigo_modo_disputa": "Int32"})
+
+    return work
+
 
-    The API reports no reliable page count, so callers walk a range and let
-    `page_gaps` tell where a search ended.
+def fetch_searches(
+    searches: DataFrame,
+    fetcher: Fetcher | None = None,
+    partitions: int | None = None,
+    run: str | None = None,
+    tries: int = 3,
+    failures: int = 3,
+) -> DataFrame:
+    """Walk each notice search from page 1 to its first empty page and return all responses.
+
+    The service reports no reliable page count, so only an empty page ends a
+    search. A page that fails is asked for up to `tries` times, then returned as it
+    is, and the walk goes on; it gives up after `failures` such pages in a row. `run` names
+    this fetch (by default a new name): another run gives its responses other
+    page ids. `partitions` bounds how many searches are walked at once. Land the
+    result before using it, since each computation of it fetches again.
     """
-    numbered = searches.select("*", F.explode(F.sequence(F.lit(1), F.lit(pages))).alias("pagina"))
-    key = F.to_json(F.struct(*schemas.SEARCH_COLUMNS, "pagina"))
-    return numbered.withColumn("page_id", F.xxhash64(key))
+    fetcher = fetcher or HttpFetcher(NOTICE_SEARCH_URL, NOTICE_TIMEOUT)
+    wanted = searches.select(*schemas.SEARCH_COLUMNS).distinct()
+    if partitions:
+        wanted = wanted.repartition(partitions)
+    return wanted.mapInPandas(_walk_partitions(fetcher, run or uuid.uuid4().hex, tries, failures), schemas.NOTICE_PAGES)
 
 
 def fetch_universities(
     countries: DataFrame, fetcher: Fetcher | None = None, partitions: int | None = None
 ) -> DataFrame:
     """Fetch the university search for each `country_query` row (with a unique `fetch_id`)."""
-    fetcher = fetcher or http_fetcher(UNIVERSITY_SEARCH_URL, UNIVERSITY_TIMEOUT)
+    fetcher = fetcher or HttpFetcher(UNIVERSITY_SEARCH_URL, UNIVERSITY_TIMEOUT)
     extra = [c for c in countries.columns if c not in ("fetch_id", "country_query")]
     reqs = countries.select("fetch_id", "country_query", *extra)
     if partitions:
@@ -150,4 +237,4 @@ def land(df: DataFrame, landing: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(landing)
 
 
-__all__ = ["fetch_notice_pages", "fetch_universities", "http_fetcher", "land", "notice_params", "search_pages"]
+__all__ = ["HttpFetcher", "fetch_notice_pages", "fetch_searches", "fetch_universities", "land", "notice_params"]

@@ -50,3 +50,8 @@ def read_university_pages(spark: SparkSession, path: str) -> DataFrame:
 def read_municipalities(spark: SparkSession, path: str) -> DataFrame:
     """The municipality reference list."""
     return read_table(spark, path, schemas.MUNICIPALITIES)
+
+
+def read_saved_finds(spark: SparkSession, path: str) -> DataFrame:
+    """The saved finds: collection, JSON query and limit."""
+    return read_table(spark, path, schemas.SAVED_FINDS)

@@ -16,27 +16,77 @@ def test_notice_params_skip_only_missing_optionals():
     }
 
 
-def _echo():
+SEARCHES = (
+    "data_inicial string, data_final string, codigo_modalidade int, codigo_modo_disputa int, uf string, "
+    "codigo_municipio_ibge string, tamanho_pagina int"
+)
+
+
+def _pages(ends, broken=()):
+    """A service whose searches have `ends[uf]` pages and which always fails for the pages in `broken`."""
+
     def answer(params, row):
-        if params["pagina"] > 2:
-            return 200, json.dumps({"data": []})
-        return 200, json.dumps({"data": [{"numeroControlePNCP": f"{params.get('uf')}-{params['pagina']}"}]})
+        uf, page = params["uf"], params["pagina"]
+        if (uf, page) in broken:
+            return 503, "busy"
+        return 200, json.dumps({"data": [{"numeroControlePNCP": f"{uf}-{page}"}] if page <= ends[uf] else []})
 
     return answer
 
 
-def test_fetch_and_load(spark, tmp_dir):
-    searches = spark.createDataFrame(
-        [("20250101", "20251231", 6, None, "PE", None, 50), ("20250101", "20251231", 6, 1, "BA", None, 50)],
-        "data_inicial string, data_final string, codigo_modalidade int, codigo_modo_disputa int, uf string, "
-        "codigo_municipio_ibge string, tamanho_pagina int",
-    )
-    requests = fetch.search_pages(searches, 3)
-    landed = fetch.land(fetch.fetch_notice_pages(requests, _echo(), partitions=2), f"{tmp_dir}/landing")
+def test_searches_are_walked_to_their_first_empty_page(spark, tmp_dir):
+    rows = [("20250101", "20251231", 6, None, "PE", None, 50), ("20250101", "20251231", 6, 1, "BA", None, 50)]
+    searches = spark.createDataFrame(rows + rows[:1], SEARCHES)
+    answer = _pages({"PE": 120, "BA": 0}, broken={("PE", 7)})
+    folder = f"{tmp_dir}/landing"
+    landed = fetch.land(fetch.fetch_searches(searches, answer, partitions=2), folder)
     assert [f.name for f in landed.schema.fields] == [f.name for f in schemas.NOTICE_PAGES.fields]
-    assert landed.count() == 6
+    assert landed.count() == 122
     keys = sorted(r["key"] for r in P.valid_records(landed).collect())
-    assert keys == ["BA-1", "BA-2", "PE-1", "PE-2"]
+    assert keys == sorted(f"PE-{p}" for p in range(1, 121) if p != 7)
+    assert {r["codigo_modo_disputa"] for r in landed.where("uf = 'BA'").collect()} == {1}
+
+    # Fetched again, the same pages are new responses with ids of their own.
+    again = fetch.land(fetch.fetch_searches(searches, answer), folder)
+    assert again.count() == again.select("page_id").distinct().count() == 244
+    assert P.valid_records(again).count() == 238
+
+
+def test_a_failing_search_is_given_up(spark):
+    searches = spark.createDataFrame([("20250101", "20251231", 6, None, "PE", None, 50)], SEARCHES)
+    got = fetch.fetch_searches(searches, lambda params, row: (503, "busy"), run="a").collect()
+    assert sorted(r["pagina"] for r in got) == [1, 2, 3]
+    assert {r["http_status"] for r in got} == {503}
+
+
+def test_one_connection_serves_many_requests(monkeypatch):
+    opened = []
+
+    class Connection:
+        status = 200
+
+        def __init__(self, host, timeout):
+            opened.append(self)
+            self.asked = []
+
+        def request(self, method, target):
+            self.asked.append(target)
+            if len(opened) == 1 and len(self.asked) == 3:
+                raise TimeoutError("slow")
+
+        def getresponse(self):
+            return self
+
+        def read(self):
+            return self.asked[-1].encode()
+
+        def close(self):
+            self.asked.append("closed")
+
+    monkeypatch.setattr(fetch.http.client, "HTTPSConnection", Connection)
+    get = fetch.HttpFetcher("https://search.example/find", 5)
+    assert [get({"pagina": p}, {}) for p in (1, 2, 3)] == [(200, f"/find?pagina={p}") for p in (1, 2, 3)]
+    assert [len(c.asked) for c in opened] == [4, 1]
 
 
 def test_fetch_universities(spark):
