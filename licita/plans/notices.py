@@ -28,10 +28,10 @@ def valid_records(spark: SparkSession, folder: str) -> DataFrame:
     return P.valid_records(_pages(spark, folder))
 
 
-def raw_rows(records: DataFrame) -> DataFrame:
+def raw_rows(records: DataFrame, batch: int = 0) -> DataFrame:
     """Raw collection rows from valid records: id, origin, key and the whole record as JSON."""
     return records.select(
-        record_id(F.col("page_id"), F.col("pos")).alias("_id"),
+        record_id(F.col("page_id"), F.col("pos"), batch=batch).alias("_id"),
         "page_id",
         "pos",
         "fetched_at",
@@ -44,46 +44,42 @@ def raw_rows(records: DataFrame) -> DataFrame:
 
 
 def raw_load(
-    spark: SparkSession, folder: str, collection: str | None = None, rejects: str | None = None
+    spark: SparkSession, folder: str, collection: str | None = None, rejects: str | None = None, batch: int = 0
 ) -> DataFrame:
     """Load every valid record of the landed pages, whole, into the raw collection.
 
     Repeated landings of one page id count once. Each record keeps its unknown
-    fields as JSON text and gets a deterministic unique id. With `collection`,
-    rows are appended there; with `rejects`, unusable pages and elements are
-    appended to that quarantine folder.
+    fields as JSON text and gets a deterministic unique id. Rows are appended to
+    `collection`, unusable pages and elements to the quarantine folder `rejects`; without these
+    names, to new folders in the shared work folder. Loading the same pages once more
+    into one collection needs another `batch` number, for new ids.
     """
     pages = _pages(spark, folder)
-    rows = raw_rows(P.valid_records(pages))
-    if rejects:
-        sinks.append(P.page_rejects(pages), rejects)
-    if collection:
-        sinks.append(rows, collection)
-    return rows
+    sinks.append(P.page_rejects(pages), rejects, "rejects")
+    return sinks.append(raw_rows(P.valid_records(pages), batch), collection, "raw")
 
 
 def refined_load(
-    spark: SparkSession, folder: str, collection: str | None = None, rejects: str | None = None
+    spark: SparkSession, folder: str, collection: str | None = None, rejects: str | None = None, batch: int = 0
 ) -> DataFrame:
     """Flatten every valid record to the ten refined fields; one row per record, repeats kept.
 
-    With `collection`, the rows are appended to the refined collection with
-    new unique ids; with `rejects`, rejected pages are quarantined there.
+    Rows are appended to the refined collection with new unique ids and rejected
+    pages quarantined, in the folders and with the batch number that `raw_load` describes.
     """
     pages = _pages(spark, folder)
-    recs = P.valid_records(pages)
-    rows = refine_records(recs, keep=("page_id", "pos"))
-    if rejects:
-        sinks.append(P.page_rejects(pages), rejects)
-    if collection:
-        stored = refine_records(recs, keep=(record_id(F.col("page_id"), F.col("pos"), "g").alias("_id"),))
-        sinks.append(stored, collection)
-    return rows
+    sinks.append(P.page_rejects(pages), rejects, "rejects")
+    new_id = record_id(F.col("page_id"), F.col("pos"), "g", batch).alias("_id")
+    rows = refine_records(P.valid_records(pages), keep=("page_id", "pos", new_id))
+    if collection is None:
+        return sinks.append(rows, name="refined").drop("_id")
+    sinks.append(rows.drop("page_id", "pos"), collection)
+    return rows.drop("_id")
 
 
 def append_ids(spark: SparkSession, folder: str) -> DataFrame:
     """The id a raw load gives each record, one per record: page_id, pos, _id."""
-    return raw_load(spark, folder).select("page_id", "pos", "_id")
+    return raw_rows(valid_records(spark, folder)).select("page_id", "pos", "_id")
 
 
 def main_run(
@@ -95,13 +91,14 @@ def main_run(
     state: str = "PE",
     page_size: int = 50,
     collection: str | None = None,
+    batch: int = 0,
 ) -> DataFrame:
     """First page of refined notices published in [start, end] with a modality and state.
 
     Keys keep their latest landed copy (greatest fetched_at, page_id, pos); the
     filters then apply to that copy. Rows are ordered by publication time text
-    and key, numbered from 1, and with `collection` appended to the refined
-    collection.
+    and key, numbered from 1, and appended to the refined collection (a new one
+    in the shared work folder without `collection`).
     """
     recs = valid_records(spark, folder).where(F.col("key").isNotNull())
     doc = F.col("doc")
@@ -120,13 +117,11 @@ def main_run(
     hits = latest.where(
         is_calendar_day(day) & day.between(start, end) & (F.col("modality") == modality) & (F.col("state") == state)
     )
-    page = top_ranked(hits, [F.col("published"), F.col("key")], page_size)
-    rows = page.select("rank", "refined.*")
-    if collection:
-        sinks.append(
-            page.select(record_id(F.col("page_id"), F.col("pos"), "m").alias("_id"), "refined.*"), collection
-        )
-    return rows
+    # At most one page of rows: computed once, then appended and returned.
+    page = sinks.materialize(top_ranked(hits, [F.col("published"), F.col("key")], page_size))
+    new_id = record_id(F.col("page_id"), F.col("pos"), "m", batch).alias("_id")
+    sinks.append(page.select(new_id, "refined.*"), collection, "refined")
+    return page.select("rank", "refined.*")
 
 
 # --- page reports ------------------------------------------------------------

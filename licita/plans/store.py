@@ -198,13 +198,13 @@ def duplicate_key_report(spark: SparkSession, folder: str) -> DataFrame:
 def store_dedupe(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """One document per key, the first inserted (smallest _id); idempotent.
 
-    With `output`, the deduplicated collection is written there as a new version.
+    The deduplicated collection is written as a new version to `output`, or else
+    to a new folder in the shared work folder.
     """
     docs = store(spark, folder)
     first = pick_per_key(docs, KEY, ["_id"], latest=False).select(*schemas.STORE_COLUMNS)
-    if output:
-        return sinks.write_version(first, output, inputs=(table_path(folder, "notice_store"),), sort_by=KEY)
-    return first
+    target = output or sinks.fresh_folder(spark, "unique")
+    return sinks.write_version(first, target, inputs=(table_path(folder, "notice_store"),), sort_by=KEY)
 
 
 def store_refine(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,8 @@ files in one job commit and leave earlier rows alone.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -15,8 +17,19 @@ def _norm(path: str) -> str:
     return path.rstrip("/")
 
 
-def append(df: DataFrame, collection: str) -> DataFrame:
-    """Append rows to a collection folder in one job commit and return them as written."""
+def fresh_folder(spark: SparkSession, name: str) -> str:
+    """A folder name not used before, in the session's shared work folder."""
+    return f"{work_root(spark)}/collections/{name}-{uuid.uuid4().hex}"
+
+
+def append(df: DataFrame, collection: str | None = None, name: str = "collection") -> DataFrame:
+    """Append rows to a collection folder in one job commit and return them.
+
+    Without a folder, they start a new collection in the shared work folder, and
+    the rows returned are read from there.
+    """
+    if collection is None:
+        return write_version(df, fresh_folder(df.sparkSession, name))
     df.write.mode("append").parquet(collection)
     return df
 

@@ -1,11 +1,14 @@
 """Loads write what they return: appended rows, quarantine, and the refined log."""
 
 import json
+import os
 
 from pyspark.sql import functions as F
 
+from licita.plans import merges as M
 from licita.plans import notices as N
 from licita.plans import requests as RQ
+from licita.sinks import work_root
 from tests import brute
 from tests.compare import spark_rows
 
@@ -30,6 +33,39 @@ def test_refined_and_main_run_append(spark, sf001, tmp_dir):
     assert [r["rank"] for r in page.orderBy("rank").collect()] == list(range(1, page.count() + 1))
 
 
+def test_loads_into_one_collection_never_repeat_an_id(spark, sf0001, tmp_dir):
+    folder = f"{tmp_dir}/refined"
+    N.main_run(spark, sf0001, state="SP", collection=folder)
+    N.refined_load(spark, sf0001, collection=folder)
+    N.refined_load(spark, sf0001, collection=folder, batch=1)
+    M.refined_append_if_absent(spark, sf0001, collection=folder)
+    stored = spark.read.parquet(folder)
+    assert stored.count() == stored.select("_id").distinct().count() > 0
+
+
+def test_jobs_without_a_target_write_to_the_work_folder(spark, sf0001):
+    root = f"{work_root(spark)}/collections"
+
+    def written():
+        return {name.rsplit("-", 1)[0]: f"{root}/{name}" for name in set(os.listdir(root)) - before}
+
+    os.makedirs(root, exist_ok=True)
+    before = set(os.listdir(root))
+    rows = N.raw_load(spark, sf0001)
+    assert spark_rows(spark.read.parquet(written()["raw"])) == spark_rows(rows)
+    assert spark_rows(spark.read.parquet(written()["rejects"])) == spark_rows(N.page_rejects(spark, sf0001))
+
+    before = set(os.listdir(root))
+    after = RQ.apply_requests(spark, sf0001)
+    assert spark_rows(spark.read.parquet(written()["changed"])) == spark_rows(after)
+    assert spark_rows(spark.read.parquet(written()["outcomes"])) == spark_rows(RQ.request_outcomes(spark, sf0001))
+
+    before = set(os.listdir(root))
+    removed = RQ.delete_by_key(spark, sf0001)
+    left = spark.read.parquet(written()["changed"]).count()
+    assert left == spark.read.parquet(f"{sf0001}/notice_store.parquet").count() - removed.count()
+
+
 REFINED_AS_NOTICE = {
     "id": "numeroControlePNCP",
     "descricao": "objetoCompra",

@@ -2,6 +2,7 @@
 
 import pytest
 
+from licita import sinks
 from licita.plans import merges, notices, requests, store, universities
 
 
@@ -12,6 +13,13 @@ def full_metadata(spark):
     spark.conf.unset("spark.sql.maxMetadataStringLength")
 
 
+@pytest.fixture()
+def unwritten(monkeypatch):
+    """Jobs return the rows that they would write or store, with the plan that computes them."""
+    for name in ("append", "write_version", "materialize"):
+        monkeypatch.setattr(sinks, name, lambda df, *args, **kwargs: df)
+
+
 def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -47,7 +55,7 @@ ALL = [
 
 
 @pytest.mark.parametrize("job", ALL, ids=lambda j: j.__name__)
-def test_no_cartesian_or_python_rows(spark, sf001, job):
+def test_no_cartesian_or_python_rows(spark, sf001, job, unwritten):
     text = plan(job(spark, sf001))
     assert "CartesianProduct" not in text
     assert "BroadcastNestedLoopJoin" not in text
@@ -55,7 +63,7 @@ def test_no_cartesian_or_python_rows(spark, sf001, job):
 
 
 @pytest.mark.parametrize("job", [notices.raw_load, notices.page_size_check, notices.main_run], ids=lambda j: j.__name__)
-def test_json_is_parsed_once_per_page(spark, sf001, job):
+def test_json_is_parsed_once_per_page(spark, sf001, job, unwritten):
     # Pages landed once and de-duplicated repeats are disjoint union branches,
     # each parsing its own rows once.
     text = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
