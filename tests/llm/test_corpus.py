@@ -72,6 +72,28 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert sorted(map(len, slots.values())) == [75, 75, 75, 76]
 
 
+@pytest.mark.parametrize(
+    ("sizes", "lone", "cut"),
+    [
+        ([2] * 600, 0, 0),  # every shard is full, so copies only meet by exchange
+        ([10] * 108, 120, 0),
+        ([20] * 9 + [3] * 200 + [2] * 211, 0, 0),
+        ([500] + [7] * 60, 280, 1),  # one group larger than a shard
+        ([200] * 6, 0, 2),  # a shard has room for one and a half
+    ],
+)
+def test_groups_that_fit_a_shard_stay_whole(spark, sizes, lone, cut):
+    groups = [f"g{i}" for i, n in enumerate(sizes) for _ in range(n)] + [None] * lone
+    placed = sharding.balanced_shards(spark.createDataFrame(list(enumerate(groups)), "id long, text string"), "id", "text", 4).collect()
+    slots, homes = {s: sorted(r.slot for r in placed if r.shard == s) for s in range(4)}, {}
+    assert sorted(r.key for r in placed) == list(range(len(groups)))
+    assert all(v == list(range(len(v))) for v in slots.values())
+    assert max(map(len, slots.values())) - min(map(len, slots.values())) <= 1
+    for r in placed:
+        homes.setdefault(groups[r.key], set()).add(r.shard)
+    assert sum(len(s) > 1 for g, s in homes.items() if g) == cut
+
+
 def test_mix_comes_near_its_targets(spark):
     rows = [(i, "a" if i % 4 else None, 1 + i % 7) for i in range(2000)]
     mixed = mixing.mix_sources(spark.createDataFrame(rows, "id long, source string, size long"), "size", "source", "id")
