@@ -16,8 +16,17 @@ from pyspark.sql import functions as F
 from licita.llm.tables import read
 
 SECTION = 32
+# Scripts without spaces between words end a passage after a sentence mark and after one in 8 or 16 characters of their
+# alphabets: Thai to Tibetan, Burmese, Khmer, the Japanese syllables, and Chinese characters.
+_MARKS = "。！？、，；：…།။၊។"
+_SYLLABLES = "".join(chr(c) for low, high in ((0xE00, 0xFFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF)) for c in range(low, high) if c % 8 == 6)
+_CHARACTERS = "".join(f"{chr(c)}-{chr(c + 7)}" for c in range(0x3400, 0xA000, 128))
 # A passage ends after a line feed, and after a space that follows a mark or one of four common last letters.
-PASSAGE_END = r"(?<=\n)|(?<=[^a-z] )|(?<=[dehs] )"
+# Other runs of more than 64 characters without a space also end passages after a few rare letters and digits.
+PASSAGE_END = (
+    r"(?<=\n)|(?<=[^a-z] )|(?<=[dehs] )"
+    rf"|(?<=[\u0E00-\uFFFF&&[{_MARKS}{_SYLLABLES}{_CHARACTERS}]])|(?<=[07kqxKQX])(?<=\S{{64}})"
+)
 DOCS_PER_BLOCK = 2_000
 MOST_BLOCKS = 100_000
 

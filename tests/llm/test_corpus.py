@@ -147,6 +147,14 @@ def test_fingerprints_follow_the_text(spark, texts, tmp_dir):
     assert found[6].n_words == 2 and found[6].n_base == 0
 
 
+@pytest.mark.parametrize("letters", [range(0x4E00, 0x5E00), range(0x3042, 0x3094), range(0xE01, 0xE2F), b"abcdefghijklmnopqrstuvwxyz0123456789"])
+def test_one_change_in_a_text_without_spaces_keeps_most_passages(spark, letters):
+    # Random letters made up for the test.
+    text = "".join(map(chr, random.Random(3).choices(letters, k=3000)))
+    rows = spark.createDataFrame([(text, text[:1500] + "!" + text[1501:])], "a string, b string")
+    assert rows.select(merkle.likeness(merkle.leaves(F.col("a")), merkle.leaves(F.col("b")))).first()[0] > 0.9
+
+
 def test_licence_phrases_are_found_at_their_places(spark):
     rows = [("x CC-BY\nby cc by nc",), ("All rights\nreserved, all rights",), (None,)]
     docs = spark.createDataFrame(rows, "text string")
