@@ -2,8 +2,8 @@
 
 A leaf is the hash of a passage: a line, or a few words of a longer line. Passages
 are cut by what stands in the text, never by length, so an edit changes only the
-passages around it. Some paragraphs' worth of passages make a section, whose hash covers
-theirs, and the root covers the sections. Equal roots mean equal texts; otherwise the sections, then the
+passages around it. Some paragraphs' worth of passages make a section, which is cut by
+content too. Its hash covers theirs, and the root covers the sections. Equal roots mean equal texts; otherwise the sections, then the
 passages, whose hashes differ show where two versions part. Only built-in
 expressions are used.
 """
@@ -37,9 +37,15 @@ def leaves(text: Column) -> Column:
 
 
 def sections(leaf: Column) -> Column:
-    """Hashes of the sections, each over its passages."""
-    starts = F.sequence(F.lit(0), F.floor((F.size(leaf) - 1) / SECTION).cast("int"))
-    return F.transform(starts, lambda i: F.xxhash64(F.slice(leaf, i * SECTION + 1, F.lit(SECTION))))
+    """Hashes of the sections, each over its passages.
+
+    A section ends where the hash of two passages in a row is a multiple of SECTION, so that an edit changes only the sections around it.
+    `leaf` is a column that holds the passages' hashes already: each section reads it anew.
+    """
+    places = F.sequence(F.lit(1), F.size(leaf))
+    ends = F.filter(places, lambda i: (F.xxhash64(F.get(leaf, i - 2), F.get(leaf, i - 1)) % SECTION == 0) | (i == F.size(leaf)))
+    starts = F.concat(F.array(F.lit(0)), F.slice(ends, 1, F.size(ends) - 1))
+    return F.zip_with(starts, ends, lambda a, b: F.xxhash64(F.slice(leaf, a + 1, b - a)))
 
 
 def root(section: Column) -> Column:
@@ -80,7 +86,8 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 
     The edited text ends with the beginning of the next document in place of its own second
     half. `sections` and `edited_sections` hold the hashes below the roots, and
-    `first_change` is the number, from 0, of the first section in which they differ.
+    `first_change` is the number, from 0, of the first section in which they differ. `removed`
+    and `added` are the sections that only the text or only its edited version has, wherever they stand.
     """
     docs = read(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     pairs = with_next(docs, "doc_id", "text").withColumn("n_chars", F.char_length("text").cast("long"))
@@ -97,4 +104,5 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
         root(F.col("sections")).alias("fingerprint"), root(F.col("edited_sections")).alias("edited_fingerprint"),
         likeness(F.col("own"), F.col("new")).alias("near_edited"), likeness(F.col("own"), F.col("next")).alias("near_next"),
         (F.nullif(F.array_position(same, F.lit(False)), F.lit(0)) - 1).alias("first_change"), "sections", "edited_sections",
+        F.array_except("sections", "edited_sections").alias("removed"), F.array_except("edited_sections", "sections").alias("added"),
     )

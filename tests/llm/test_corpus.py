@@ -155,6 +155,15 @@ def test_one_change_in_a_text_without_spaces_keeps_most_passages(spark, letters)
     assert rows.select(merkle.likeness(merkle.leaves(F.col("a")), merkle.leaves(F.col("b")))).first()[0] > 0.9
 
 
+def test_sections_show_every_edit_and_nothing_else(spark):
+    lines = [f"line {i}\n" for i in range(3000)]
+    edited = [*lines[:500], "new\n", *lines[500:2000], *lines[2001:]]
+    texts = spark.createDataFrame([("".join(lines),), ("".join(edited),)], "text string")
+    trees = texts.select(merkle.leaves(F.col("text")).alias("leaf")).select(merkle.sections(F.col("leaf")).alias("section"))
+    a, b = (r.section for r in trees.collect())
+    assert len(a) > 30 and 2 <= len(set(a) - set(b)) <= 6 and 2 <= len(set(b) - set(a)) <= 6
+
+
 def test_licence_phrases_are_found_at_their_places(spark):
     rows = [("x CC-BY\nby cc by nc",), ("All rights\nreserved, all rights",), (None,)]
     docs = spark.createDataFrame(rows, "text string")
