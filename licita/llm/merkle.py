@@ -28,7 +28,7 @@ PASSAGE_END = (
     rf"|(?<=[\u0E00-\uFFFF&&[{_MARKS}{_SYLLABLES}{_CHARACTERS}]])|(?<=[07kqxKQX])(?<=\S{{64}})"
 )
 DOCS_PER_BLOCK = 2_000
-MOST_BLOCKS = 100_000
+MOST_BLOCKS = 10_000
 
 
 def leaves(text: Column) -> Column:
@@ -57,18 +57,30 @@ def likeness(a: Column, b: Column) -> Column:
     return F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
 
 
+def range_of(docs: DataFrame, key: str) -> Column:
+    """Number of the range that a key falls into; ranges hold similar numbers of rows, whatever the keys are. Null keys have -1."""
+    blocks = min(MOST_BLOCKS, docs.count() // DOCS_PER_BLOCK + 1)
+    shares = [i / blocks for i in range(1, blocks)]
+    bounds = sorted(set(docs.agg(F.percentile_approx(key, shares, 10 * max(blocks, 1_000))).first()[0] or [])) if shares else []
+    # A few bounds are compared first, then only those between two of them.
+    step = int(len(bounds) ** 0.5) + 1
+    number = F.lit(0)
+    if bounds:
+        reached = F.size(F.filter(F.lit(bounds[::step]), lambda x: x <= F.col(key)))
+        groups = F.lit([bounds[i : i + step] for i in range(0, len(bounds), step)])
+        within = F.size(F.filter(F.element_at(groups, F.greatest(reached, F.lit(1))), lambda x: x <= F.col(key)))
+        number = F.greatest(reached - 1, F.lit(0)) * step + within
+    return F.when(F.col(key).isNull(), F.lit(-1)).otherwise(number).cast("long")
+
+
 def with_next(docs: DataFrame, key: str, *columns: str) -> DataFrame:
     """Add `next_<column>`: the values of the row with the next smaller key, and for the smallest key those of the largest.
 
-    Keys are cut into ranges of even width. Each range borrows the last rows of the range before
+    Keys are cut into ranges of similar row counts. Each range borrows the last rows of the range before
     it, so the rows are shuffled once and no task orders them all. Rows with
     equal keys follow each other by the hash of their columns; null keys are the smallest.
     """
-    low, high, total = docs.agg(F.min(key), F.max(key), F.count(F.lit(1))).first()
-    if low is None:
-        low = high = 0
-    width = max(1, (high - low + 1) // min(MOST_BLOCKS, total // DOCS_PER_BLOCK + 1))
-    rows = docs.withColumn("_block", F.coalesce(F.floor((F.col(key) - low) / width), F.lit(-1)).cast("long"))
+    rows = docs.withColumn("_block", range_of(docs, key))
     ends = rows.groupBy("_block").agg(F.max(key).alias("_last"))
     everything = Window.partitionBy(F.lit(0)).orderBy("_block")
     whole = everything.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

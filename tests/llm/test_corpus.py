@@ -164,6 +164,15 @@ def test_sections_show_every_edit_and_nothing_else(spark):
     assert len(a) > 30 and 2 <= len(set(a) - set(b)) <= 6 and 2 <= len(set(b) - set(a)) <= 6
 
 
+def test_a_far_key_leaves_the_ranges_even(spark):
+    ids = spark.range(40_000).select(F.when(F.col("id") == 7, F.lit(1 << 60)).when(F.col("id") > 8, F.col("id")).alias("id"))
+    counts = {r["block"]: r["count"] for r in ids.groupBy(merkle.range_of(ids, "id").alias("block")).count().collect()}
+    assert len(counts) > 15 and max(counts.values()) < 3_000
+    following = {r.id: r.next_id for r in merkle.with_next(ids.where("id is not null"), "id", "id").collect()}
+    order = sorted(following)
+    assert following == dict(zip(order, [order[-1], *order[:-1]], strict=True))
+
+
 def test_licence_phrases_are_found_at_their_places(spark):
     rows = [("x CC-BY\nby cc by nc",), ("All rights\nreserved, all rights",), (None,)]
     docs = spark.createDataFrame(rows, "text string")
