@@ -16,6 +16,7 @@ import datetime as dt
 import hashlib
 import http.client
 import json
+import time
 import urllib.parse
 import uuid
 from collections.abc import Callable, Iterator
@@ -23,6 +24,7 @@ from itertools import count
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from licita import schemas
@@ -160,12 +162,30 @@ def _page_id(run: str, row: dict) -> int:
     return int.from_bytes(hashlib.blake2b(key.encode(), digest_size=8).digest(), "big", signed=True)
 
 
-def _walk_partitions(fetcher: Fetcher, run: str, tries: int, failures: int):
+def _first_pages(searches: DataFrame, landed: DataFrame) -> DataFrame:
+    """The searches that `landed` doesn't hold whole, with the page `_first` to go on from: the first that failed or is missing."""
+    state = F.udf(page_state, "string")("http_status", "body")
+    pages = landed.select(*schemas.SEARCH_COLUMNS, "pagina", state.alias("state")).groupBy(*schemas.SEARCH_COLUMNS, "pagina")
+    # A page that failed once and was answered later is no gap.
+    pages = pages.agg(F.bool_and(F.col("state") == "failed").alias("failed"), F.bool_or(F.col("state") == "empty").alias("empty"))
+    known = pages.groupBy(*[F.col(c).alias(f"_{c}") for c in schemas.SEARCH_COLUMNS]).agg(
+        F.min(F.when(F.col("failed"), F.col("pagina"))).alias("_gap"),
+        F.min(F.when(F.col("empty"), F.col("pagina"))).alias("_end"),
+        F.max("pagina").alias("_last"),
+    )
+    joined = searches.join(known, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in schemas.SEARCH_COLUMNS], "left")
+    open_ones = joined.where("_end is null or _gap < _end")
+    return open_ones.select(*schemas.SEARCH_COLUMNS, F.coalesce("_gap", F.col("_last") + 1, F.lit(1)).cast("int").alias("_first"))
+
+
+def _walk_partitions(fetcher: Fetcher, run: str, tries: int, failures: int, wait: float):
     def walk(row: dict) -> Iterator[dict]:
         failed = 0
-        for page in count(1):
+        for page in count(int(row["_first"])):
             asked = row | {"pagina": page}
-            for _ in range(tries):
+            for turn in range(tries):
+                if turn:
+                    time.sleep(wait * 2 ** (turn - 1 + failed))
                 status, body = fetcher(notice_params(asked), asked)
                 state = page_state(status, body)
                 if state != "failed":
@@ -198,21 +218,26 @@ def fetch_searches(
     run: str | None = None,
     tries: int = 3,
     failures: int = 3,
+    wait: float = 1,
+    landed: DataFrame | None = None,
 ) -> DataFrame:
     """Walk each notice search from page 1 to its first empty page and return all responses.
 
     The service reports no reliable page count, so only an empty page ends a
     search. A page that fails is asked for up to `tries` times, then returned as it
-    is, and the walk goes on; it gives up after `failures` such pages in a row. `run` names
+    is, and the walk goes on; it gives up after `failures` such pages in a row. The second try comes
+    after `wait` seconds; each further try, and each failed page before, doubles the time. With the responses `landed` by
+    earlier runs, only unfinished searches are walked, each from its first failed page on. `run` names
     this fetch (by default a new name): another run gives its responses other
     page ids. `partitions` bounds how many searches are walked at once. Land the
     result before using it, since each computation of it fetches again.
     """
     fetcher = fetcher or HttpFetcher(NOTICE_SEARCH_URL, NOTICE_TIMEOUT)
     wanted = searches.select(*schemas.SEARCH_COLUMNS).distinct()
+    wanted = wanted.withColumn("_first", F.lit(1)) if landed is None else _first_pages(wanted, landed)
     if partitions:
         wanted = wanted.repartition(partitions)
-    return wanted.mapInPandas(_walk_partitions(fetcher, run or uuid.uuid4().hex, tries, failures), schemas.NOTICE_PAGES)
+    return wanted.mapInPandas(_walk_partitions(fetcher, run or uuid.uuid4().hex, tries, failures, wait), schemas.NOTICE_PAGES)
 
 
 def fetch_universities(

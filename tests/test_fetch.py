@@ -59,6 +59,26 @@ def test_a_failing_search_is_given_up(spark):
     assert {r["http_status"] for r in got} == {503}
 
 
+def test_a_later_run_continues_unfinished_searches(spark, tmp_dir):
+    rows = [("20250101", "20251231", 6, None, uf, None, 50) for uf in ("PE", "BA", "SP")]
+    searches, ends = spark.createDataFrame(rows, SEARCHES), {"PE": 9, "BA": 2, "SP": 1}
+    outage = _pages(ends, broken={("PE", p) for p in range(4, 10)})
+    first = fetch.land(fetch.fetch_searches(searches.where("uf <> 'SP'"), outage, wait=0.01), f"{tmp_dir}/landing")
+    assert sorted(r["pagina"] for r in first.where("uf = 'PE'").collect()) == [1, 2, 3, 4, 5, 6]
+    later = fetch.land(fetch.fetch_searches(searches, _pages(ends), landed=first), f"{tmp_dir}/later")
+    assert sorted((r["uf"], r["pagina"]) for r in later.collect()) == [*(("PE", p) for p in range(4, 11)), ("SP", 1), ("SP", 2)]
+    assert fetch.fetch_searches(searches, _pages(ends), landed=first.unionAll(later)).count() == 0
+
+
+def test_waits_grow_while_a_search_fails(monkeypatch):
+    waits = []
+    monkeypatch.setattr(fetch.time, "sleep", waits.append)
+    row = dict(zip(["data_inicial", "data_final", "codigo_modalidade", "tamanho_pagina", "_first"], ["20250101", "20251231", 6, 50, 1], strict=True))
+    batch = fetch.pd.DataFrame([{c: None for c in schemas.SEARCH_COLUMNS} | row])
+    assert len(list(fetch._walk_partitions(lambda params, row: (503, "busy"), "a", 3, 3, 1)(iter([batch])))) == 3
+    assert waits == [1, 2, 2, 4, 4, 8]
+
+
 def test_one_connection_serves_many_requests(monkeypatch):
     opened = []
 
