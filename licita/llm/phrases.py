@@ -17,6 +17,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from functools import reduce
+from itertools import compress
 from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -65,24 +66,47 @@ def frequent_map(counts: DataFrame, least: int) -> bytes:
     return bytes(out)
 
 
-def phrase_counts(chunks: DataFrame, sizes: tuple[int, ...], part: int = 1, frequent: bytes | None = None) -> DataFrame:
-    """How often each phrase of these sizes occurs, given the map of frequent phrases of `part` words.
+def word_counts(chunks: DataFrame) -> DataFrame:
+    """How often each word occurs: columns lang, phrase and n."""
+    words = F.split("chunk", " ")
+    own = F.slice(words, F.lit(1), F.size(words) - F.when(F.col("goes_on"), OVERLAP).otherwise(0))
+    return chunks.select("lang", F.explode(own).alias("phrase"), "n").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+
+
+class _Frequent(dict):
+    """For a phrase, the bit that a map of frequent phrases has for it; phrases met before are remembered."""
+
+    def __init__(self, lang: str, bits: bytes) -> None:
+        self.lang, self.bits = lang, bits
+
+    def __missing__(self, phrase: str) -> int:
+        if len(self) > 300_000:
+            self.clear()
+        slot = _slot(self.lang, phrase)
+        bit = self[phrase] = self.bits[slot >> 3] >> (slot & 7) & 1
+        return bit
+
+
+def phrase_counts(chunks: DataFrame, part: int, longest: int, frequent: bytes) -> DataFrame:
+    """How often each phrase of more than `part` and at most `longest` words occurs, given the map of frequent phrases of `part` words.
 
     Phrases with a part that is not frequent may be left out.
     """
-    bits = chunks.sparkSession.sparkContext.broadcast(frequent)
+    bits, maps = chunks.sparkSession.sparkContext.broadcast(frequent), {}
 
     def add(counts: Counter, lang: str, chunk: str, goes_on: bool, n: int) -> None:
-        words, known = chunk.split(" "), bits.value
-        run = [0] * (len(words) + 1)  # of frequent parts from here on
-        for i in range(len(words) - part, -1, -1):
-            slot = _slot(lang, " ".join(words[i : i + part])) if known else 0
-            if not known or known[slot >> 3] >> (slot & 7) & 1:
-                run[i] = run[i + 1] + 1
-        for i in range(len(words) - OVERLAP * goes_on):
-            for size in sizes:
-                if run[i] > size - part:
-                    counts[lang, " ".join(words[i : i + size])] += n
+        if lang not in maps:
+            maps[lang] = _Frequent(lang, bits.value)
+        words = chunk.split(" ")
+        parts = words if part == 1 else [" ".join(x) for x in zip(*[words[i:] for i in range(part)], strict=False)]
+        known = list(map(maps[lang].__getitem__, parts))
+        for i in compress(range(len(words) - OVERLAP * goes_on), known):
+            phrase = parts[i]
+            for j in range(i + 1, min(i + 1 + longest - part, len(parts))):
+                if not known[j]:
+                    break
+                phrase = f"{phrase} {words[j + part - 1]}"
+                counts[lang, phrase] += n
 
     return tallied(chunks, add, "lang string, phrase string")
 
@@ -100,9 +124,9 @@ def collocations(docs: DataFrame, least: int = LEAST, top: int = TOP) -> DataFra
     and an empty table gives an empty result.
     """
     chunks = staged(tallied(docs.select("lang", "text"), add_chunks, "lang string, chunk string, goes_on boolean"))
-    words = staged(phrase_counts(chunks, (1,)))
-    pairs = staged(phrase_counts(chunks, (2,), 1, frequent_map(words, least)).where(F.col("n") >= least))
-    longer = phrase_counts(chunks, tuple(range(3, LONGEST + 1)), 2, frequent_map(pairs, least)).where(F.col("n") >= least)
+    words = staged(word_counts(chunks))
+    pairs = staged(phrase_counts(chunks, 1, 2, frequent_map(words, least)).where(F.col("n") >= least))
+    longer = phrase_counts(chunks, 2, LONGEST, frequent_map(pairs, least)).where(F.col("n") >= least)
     known = staged(reduce(DataFrame.unionByName, [words.where(F.col("n") >= least), pairs, longer]))
 
     split = known.withColumn("words", F.split("phrase", " ")).withColumn("size", F.size("words")).where("size > 1")
