@@ -273,16 +273,8 @@ def requests_batch(
 
     prev_keys = _previous(spark, out_root, batch_id, "keys", _keys_schema(KEY))
     prev_changes = _previous(spark, out_root, batch_id, "changes", base.schema)
-    # Rebuilt documents may carry a key changed by an update; they replace every
-    # changed row whose current or starting key is in the rebuilt set.
-    stale = prev_changes.join(touched, KEY, "left_semi").select("_id")
-    changes = (
-        prev_changes.join(touched, KEY, "left_anti")
-        .join(stale, "_id", "left_anti")
-        .join(rebuilt.select("_id"), "_id", "left_anti")
-        .select(*base.columns)
-        .unionByName(rebuilt)
-    )
+    # All documents that started under a rebuilt key were rebuilt, or removed, whatever key they carried since.
+    changes = prev_changes.join(docs.select("_id"), "_id", "left_anti").select(*base.columns).unionByName(rebuilt)
     keys = prev_keys.unionByName(touched).unionByName(rebuilt.select(KEY)).distinct()
     _write_version({"changes": changes, "keys": keys}, out_root, batch_id)
 
