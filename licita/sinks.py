@@ -8,9 +8,12 @@ files in one job commit and leave earlier rows alone.
 
 from __future__ import annotations
 
+import json
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _norm(path: str) -> str:
@@ -53,6 +56,34 @@ def write_version(
     return df.sparkSession.read.schema(df.schema).parquet(target)
 
 
+def publish(spark: SparkSession, root: str, collections: dict[str, str]) -> None:
+    """Make written collections the current ones of `root`, all at once.
+
+    A set of collections is one row in one new file, which Spark moves into place when the row is complete. Until then
+    readers find the set before, so a run that fails halfway changes nothing for them.
+    """
+    names = F.create_map(*[F.lit(x) for pair in collections.items() for x in pair])
+    number = max(_published(spark, root), default=(0, None))[0] + 1
+    row = spark.range(1).select(F.lit(number).cast("long").alias("number"), names.alias("collections"))
+    row.coalesce(1).write.mode("append").parquet(f"{_norm(root)}/published")
+
+
+def _published(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    try:
+        sets = spark.read.schema("number long, collections map<string, string>").parquet(f"{_norm(root)}/published")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+    last = sets.orderBy(F.desc("number")).limit(1).select("number", F.to_json("collections").alias("names")).collect()
+    return [(r.number, r.names) for r in last]
+
+
+def current_collections(spark: SparkSession, root: str) -> dict[str, str]:
+    """Names and folders of the collections published last under `root`; none before the first time."""
+    return next((json.loads(names) for _, names in _published(spark, root)), {})
+
+
 def work_root(spark: SparkSession) -> str:
     """Shared folder for job state: the session's checkpoint folder.
 

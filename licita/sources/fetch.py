@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from licita import schemas
+from licita.operators.pages import EMPTY, HTTP_ERROR, MALFORMED, classify_pages
 
 # Public endpoints of the two searches and their timeouts in seconds.
 NOTICE_SEARCH_URL = "https://pncp.gov.br/api/consulta/v1/contratacoes/publicacao"
@@ -164,18 +165,22 @@ def _page_id(run: str, row: dict) -> int:
 
 def _first_pages(searches: DataFrame, landed: DataFrame) -> DataFrame:
     """The searches that `landed` doesn't hold whole, with the page `_first` to go on from: the first that failed or is missing."""
-    state = F.udf(page_state, "string")("http_status", "body")
-    pages = landed.select(*schemas.SEARCH_COLUMNS, "pagina", state.alias("state")).groupBy(*schemas.SEARCH_COLUMNS, "pagina")
+    columns = schemas.SEARCH_COLUMNS
+    pages = classify_pages(landed.select(*columns, "pagina", "http_status", "body"))
     # A page that failed once and was answered later is no gap.
-    pages = pages.agg(F.bool_and(F.col("state") == "failed").alias("failed"), F.bool_or(F.col("state") == "empty").alias("empty"))
-    known = pages.groupBy(*[F.col(c).alias(f"_{c}") for c in schemas.SEARCH_COLUMNS]).agg(
-        F.min(F.when(F.col("failed"), F.col("pagina"))).alias("_gap"),
-        F.min(F.when(F.col("empty"), F.col("pagina"))).alias("_end"),
-        F.max("pagina").alias("_last"),
-    )
-    joined = searches.join(known, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in schemas.SEARCH_COLUMNS], "left")
-    open_ones = joined.where("_end is null or _gap < _end")
-    return open_ones.select(*schemas.SEARCH_COLUMNS, F.coalesce("_gap", F.col("_last") + 1, F.lit(1)).cast("int").alias("_first"))
+    answered = pages.where(~F.col("outcome").isin(HTTP_ERROR, MALFORMED)).groupBy(*columns, "pagina")
+    answered = answered.agg(F.bool_or(F.col("outcome") == EMPTY).alias("empty"))
+
+    # The page after an answered one, and page 1, are where a search may have to go on.
+    following = answered.select(*columns, (F.col("pagina") + 1).alias("_next"))
+    starts = searches.select(*columns, F.lit(1).alias("_next")).unionByName(following)
+    held = answered.select(*[F.col(c).alias(f"_{c}") for c in [*columns, "pagina"]])
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in columns]
+    gaps = starts.join(held, [*same, F.col("_next") == F.col("_pagina")], "left_anti").groupBy(*columns).agg(F.min("_next").alias("_first"))
+    ends = answered.where("empty").groupBy(*[F.col(c).alias(f"_{c}") for c in columns]).agg(F.min("pagina").alias("_end"))
+    unfinished = gaps.join(ends, same, "left").where("_end is null or _first <= _end")
+    asked = unfinished.select(*[F.col(c).alias(f"_{c}") for c in columns], F.col("_first").cast("int"))
+    return searches.join(asked, same).select(*columns, "_first")
 
 
 def _walk_partitions(fetcher: Fetcher, run: str, tries: int, failures: int, wait: float):

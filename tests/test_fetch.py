@@ -70,6 +70,14 @@ def test_a_later_run_continues_unfinished_searches(spark, tmp_dir):
     assert fetch.fetch_searches(searches, _pages(ends), landed=first.unionAll(later)).count() == 0
 
 
+def test_a_missing_page_is_fetched_again(spark):
+    searches = spark.createDataFrame([("20250101", "20251231", 6, None, uf, None, 50) for uf in ("PE", "BA")], SEARCHES)
+    whole = fetch.fetch_searches(searches, _pages({"PE": 4, "BA": 4}))
+    for gap in ("pagina = 3 and uf = 'PE'", "pagina in (3, 5) and uf = 'PE'"):
+        later = fetch.fetch_searches(searches, _pages({"PE": 4, "BA": 4}), landed=whole.where(f"not ({gap})"))
+        assert sorted((r["uf"], r["pagina"]) for r in later.collect()) == [("PE", 3), ("PE", 4), ("PE", 5)]
+
+
 def test_waits_grow_while_a_search_fails(monkeypatch):
     waits = []
     monkeypatch.setattr(fetch.time, "sleep", waits.append)

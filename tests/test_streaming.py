@@ -1,16 +1,19 @@
 """Streams give the batch result whatever the arrival order, and survive restarts."""
 
+import datetime as dt
 import os
 import random
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from licita import schemas
 from licita.plans import merges as M
 from licita.plans import notices as N
 from licita.plans import requests as RQ
 from licita.plans import streams as S
 from licita.plans import universities as U
+from licita.streaming.merges import collection_view, requests_batch
 from tests.compare import spark_rows
 
 
@@ -169,3 +172,13 @@ def test_streams_read_tables_stored_as_folders(spark, sf0001, tmp_dir):
         rows.repartition(3).write.parquet(f"{tmp_dir}/{table}.parquet")
     got = S.stream_refined_load(spark, tmp_dir).count()
     assert got == N.refined_load(spark, sf0001).count() > 0
+
+
+def test_a_late_delete_reaches_a_document_without_a_key(spark, tmp_dir):
+    """Rows made up for the test: an update takes a document's key away, then an earlier delete of that key arrives."""
+    start = dt.datetime(2025, 1, 1)
+    base = spark.createDataFrame([{"_id": "1", "numeroControlePNCP": "A"}, {"_id": "2", "numeroControlePNCP": "B"}], schemas.STORE)
+    late = [[(2, start + dt.timedelta(hours=1), "update", "A", '{"numeroControlePNCP": null}')], [(1, start, "delete", "A", None)]]
+    for number, rows in enumerate(late):
+        requests_batch(spark, spark.createDataFrame(rows, schemas.REQUESTS), number, base, f"{tmp_dir}/out", f"{tmp_dir}/state")
+    assert [r["_id"] for r in collection_view(spark, base, f"{tmp_dir}/out").collect()] == ["2"]
