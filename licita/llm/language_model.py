@@ -14,7 +14,7 @@ context: longer contexts with the same ending, and all that they escape to, lie
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from math import log10
 
 import pyarrow as pa
@@ -38,10 +38,10 @@ def tokens(text: bytes | None) -> list[bytes]:
     return [*(text or b"").lower().split(), END]
 
 
-def places(word: bytes) -> Iterator[bytes]:
+def places(word: bytes) -> list[bytes]:
     """For each byte of a word as written (with the space or line end after it): the context, then the byte."""
     written = b" " + (word + b" " if word else b"\n")
-    return (written[max(0, i - ORDER) : i + 1] for i in range(1, len(written)))
+    return [written[max(0, i - ORDER) : i + 1] for i in range(1, len(written))]
 
 
 class ContextTrie:
@@ -111,8 +111,8 @@ def place_costs(counts: DataFrame) -> DataFrame:
     return found.withColumn("ending", ending).groupBy("ending").applyInArrow(costs, "item binary, n long, value double")
 
 
-def summed(df: DataFrame, items: Callable[[bytes | None], Iterable[bytes]], table: DataFrame, values: list[str]) -> DataFrame:
-    """For each `id` of `df`, the sums of `values` over the items of its `data`.
+def summed(df: DataFrame, items: Callable[[bytes | None], list[bytes]], table: DataFrame, values: list[str]) -> DataFrame:
+    """For each `id` of `df`, the number of items in its `data` (`times`) and the sums of `values` over them.
 
     `table` has one row for every `item`, with its count `n`. Most items are among the
     commonest, whose values every task holds; only the others are shuffled and joined.
@@ -127,13 +127,13 @@ def summed(df: DataFrame, items: Callable[[bytes | None], Iterable[bytes]], tabl
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, unset, out = common.value, (None,) * len(values), []
         for key, data in rows_of(batches):
-            sums = [0.0] * len(values)
-            for item, n in Counter(items(data)).items():
-                if item in known:
-                    sums = [s + n * v for s, v in zip(sums, known[item], strict=True)]
-                else:
-                    out.append((key, item, n, *unset))
-            out.append((key, None, 1, *sums))
+            own = items(data)
+            found = list(map(known.get, own))
+            if None in found:
+                rare = Counter(item for item, value in zip(own, found, strict=True) if value is None)
+                out += [(key, item, n, *unset) for item, n in rare.items()]
+                found = [value for value in found if value is not None]
+            out.append((key, None, len(found), *(map(sum, zip(*found, strict=True)) if found else [0.0] * len(values))))
             if len(out) > 50_000:
                 yield batch_of(out, kind)
                 out = []
@@ -141,8 +141,9 @@ def summed(df: DataFrame, items: Callable[[bytes | None], Iterable[bytes]], tabl
 
     found = staged(df.select("id", "data").mapInArrow(rows, schema))
     rare = found.where("item is not null").select("id", "item", "times").join(table.select("item", *values), "item")
-    parts = found.where("item is null").select("id", "times", *values).unionByName(rare.select("id", "times", *values))
-    return parts.groupBy("id").agg(*[F.sum(F.col("times") * F.col(v)).alias(v) for v in values])
+    rare = rare.select("id", "times", *[(F.col("times") * F.col(v)).alias(v) for v in values])
+    parts = found.where("item is null").select("id", "times", *values).unionByName(rare)
+    return parts.groupBy("id").agg(*[F.sum(v).alias(v) for v in ["times", *values]])
 
 
 def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
@@ -157,19 +158,19 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     texts = docs.select(F.col("doc_id").alias("id"), F.col("text").cast("binary").alias("data"), F.coalesce(learn, F.lit(False)).alias("learn"))
 
     def add_tokens(counts: Counter, data: bytes | None, learn: bool) -> None:
-        for token, n in Counter(tokens(data)).items():
-            counts[token,] += n if learn else 0
+        for token in tokens(data):
+            counts[token,] += learn
 
     counts = staged(tallied(texts.select("data", "learn"), add_tokens, "word binary"))
     size = counts.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("all"), F.count(F.lit(1)).alias("distinct")).first()
     costs = summed(counts.select(F.col("word").alias("id"), F.col("word").alias("data")), places, place_costs(counts), ["value"])
     base = F.log10((F.col("n") + 0.1) / (size["all"] + 0.1 * (size["distinct"] + 1)))
     vocabulary = counts.join(costs, F.col("word") == F.col("id")).select(
-        F.col("word").alias("item"), "n", F.lit(1.0).alias("tokens"), (F.col("n") > 0).cast("double").alias("known"), base.alias("base"), "value"
+        F.col("word").alias("item"), "n", (F.col("n") > 0).cast("double").alias("known"), base.alias("base"), "value"
     )
-    sums = summed(texts, tokens, staged(vocabulary), ["tokens", "known", "base", "value"])
+    sums = summed(texts, tokens, staged(vocabulary), ["known", "base", "value"])
     return sums.select(
-        F.col("id").alias("doc_id"), F.col("tokens").cast("long").alias("n_tokens"), F.col("known").cast("long").alias("n_known"),
+        F.col("id").alias("doc_id"), F.col("times").alias("n_tokens"), F.col("known").cast("long").alias("n_known"),
         F.lit(size["all"]).cast("long").alias("train_tokens"), F.col("base").alias("base_score"), F.col("value").alias("score"),
     )
 
