@@ -7,8 +7,8 @@ their frequencies. Phrases are counted inside the distinct chunks, weighted by
 these. Neighbouring chunks share `OVERLAP` words; a phrase that starts there
 counts for the later chunk only.
 
-Longer phrases are counted only where all their parts are frequent. Which parts
-are is told by a bitmap of fixed size: it never misses a frequent part, and what
+Phrases of three words or more are counted only where all their pairs are frequent. Which
+pairs are is told by a bitmap of fixed size: it never misses a frequent pair, and what
 it lets through by chance is dropped by the exact counts.
 """
 
@@ -17,7 +17,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from functools import reduce
-from itertools import compress
+from itertools import compress, pairwise
 from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -30,7 +30,7 @@ LONGEST, LEAST, TOP = 4, 30, 2000
 OVERLAP = LONGEST - 1
 # One word in so many ends a chunk; a chunk without such a word ends after MOST words.
 TRIGGER, MOST = 16, 256
-# Bits of the map of frequent parts: 16 MB for any corpus.
+# Bits of the map of frequent pairs: 16 MB for any corpus.
 SLOTS = 1 << 27
 # Characters of a bitmap that Spark's bitmap functions build.
 PAGE = 1 << 15
@@ -52,10 +52,6 @@ def add_chunks(counts: Counter, lang: str | None, text: str | None) -> None:
             counts[lang, b" ".join(words[start:]).decode(), False] += 1
 
 
-def _slot(lang: str, phrase: str) -> int:
-    return crc32(f"{lang}\n{phrase}".encode()) % SLOTS
-
-
 def frequent_map(counts: DataFrame, least: int) -> bytes:
     """A bitmap with the slot of each phrase that occurs at least `least` times."""
     slot = F.crc32(F.concat_ws("\n", "lang", "phrase").cast("binary")) % SLOTS
@@ -66,49 +62,38 @@ def frequent_map(counts: DataFrame, least: int) -> bytes:
     return bytes(out)
 
 
-def word_counts(chunks: DataFrame) -> DataFrame:
-    """How often each word occurs: columns lang, phrase and n."""
-    words = F.split("chunk", " ")
-    own = F.slice(words, F.lit(1), F.size(words) - F.when(F.col("goes_on"), OVERLAP).otherwise(0))
-    return chunks.select("lang", F.explode(own).alias("phrase"), "n").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-
-
-class _Frequent(dict):
-    """For a phrase, the bit that a map of frequent phrases has for it; phrases met before are remembered."""
-
-    def __init__(self, lang: str, bits: bytes) -> None:
-        self.lang, self.bits = lang, bits
-
-    def __missing__(self, phrase: str) -> int:
-        if len(self) > 300_000:
-            self.clear()
-        slot = _slot(self.lang, phrase)
-        bit = self[phrase] = self.bits[slot >> 3] >> (slot & 7) & 1
-        return bit
+def short_counts(chunks: DataFrame, size: int) -> DataFrame:
+    """How often each word (size 1) or pair of words (size 2) occurs: columns lang, phrase and n."""
+    words, length = F.split("chunk", " "), F.size(F.split("chunk", " "))
+    starts = length - F.when(F.col("goes_on"), OVERLAP).otherwise(size - 1)
+    phrases = F.slice(words, F.lit(1), starts)
+    if size == 2:
+        phrases = F.zip_with(phrases, F.slice(words, F.lit(2), starts), lambda x, y: F.concat(x, F.lit(" "), y))
+    return chunks.select("lang", F.explode(phrases).alias("phrase"), "n").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
-def phrase_counts(chunks: DataFrame, part: int, longest: int, frequent: bytes) -> DataFrame:
-    """How often each phrase of more than `part` and at most `longest` words occurs, given the map of frequent phrases of `part` words.
+def long_counts(chunks: DataFrame, frequent: bytes) -> DataFrame:
+    """How often phrases of three words or more occur, given the map of frequent pairs.
 
-    Phrases with a part that is not frequent may be left out.
+    Phrases with a pair that is not frequent may be left out.
     """
-    bits, maps = chunks.sparkSession.sparkContext.broadcast(frequent), {}
+    bits = chunks.sparkSession.sparkContext.broadcast(frequent)
 
     def add(counts: Counter, lang: str, chunk: str, goes_on: bool, n: int) -> None:
-        if lang not in maps:
-            maps[lang] = _Frequent(lang, bits.value)
-        words = chunk.split(" ")
-        parts = words if part == 1 else [" ".join(x) for x in zip(*[words[i:] for i in range(part)], strict=False)]
-        known = list(map(maps[lang].__getitem__, parts))
+        words, pairs, start = chunk.split(" "), bits.value, crc32(f"{lang}\n".encode())
+        slots = [crc32(f"{x} {y}".encode(), start) % SLOTS for x, y in pairwise(words)]
+        known = [*(pairs[slot >> 3] >> (slot & 7) & 1 for slot in slots), 0]
         for i in compress(range(len(words) - OVERLAP * goes_on), known):
-            phrase = parts[i]
-            for j in range(i + 1, min(i + 1 + longest - part, len(parts))):
-                if not known[j]:
+            if not known[i + 1]:
+                continue
+            phrase = f"{words[i]} {words[i + 1]}"
+            for j in range(i + 2, i + LONGEST):
+                if not known[j - 1]:
                     break
-                phrase = f"{phrase} {words[j + part - 1]}"
+                phrase = f"{phrase} {words[j]}"
                 counts[lang, phrase] += n
 
-    return tallied(chunks, add, "lang string, phrase string")
+    return tallied(chunks.where(F.col("chunk").like("% % %")), add, "lang string, phrase string")
 
 
 def collocations(docs: DataFrame, least: int = LEAST, top: int = TOP) -> DataFrame:
@@ -124,9 +109,9 @@ def collocations(docs: DataFrame, least: int = LEAST, top: int = TOP) -> DataFra
     and an empty table gives an empty result.
     """
     chunks = staged(tallied(docs.select("lang", "text"), add_chunks, "lang string, chunk string, goes_on boolean"))
-    words = staged(word_counts(chunks))
-    pairs = staged(phrase_counts(chunks, 1, 2, frequent_map(words, least)).where(F.col("n") >= least))
-    longer = phrase_counts(chunks, 2, LONGEST, frequent_map(pairs, least)).where(F.col("n") >= least)
+    words = staged(short_counts(chunks, 1))
+    pairs = staged(short_counts(chunks, 2).where(F.col("n") >= least))
+    longer = long_counts(chunks, frequent_map(pairs, least)).where(F.col("n") >= least)
     known = staged(reduce(DataFrame.unionByName, [words.where(F.col("n") >= least), pairs, longer]))
 
     split = known.withColumn("words", F.split("phrase", " ")).withColumn("size", F.size("words")).where("size > 1")
