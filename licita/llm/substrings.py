@@ -6,25 +6,28 @@ that also starts in a document with a smaller doc_id.
 Comparing every document with automata of the whole corpus would cost the
 square of its size, so the reference text is cut into shards first. The
 smallest hash of the short word groups inside a window is the window's anchor;
-equal windows have equal anchors wherever they stand. A shard holds the spans
-around one anchor. Shards that only one document touches are never built. In the
-others, equal spans are merged, a suffix automaton takes in the spans of
-earlier documents one after the other, and each later span is streamed through
-it for its matching statistics: where the longest match reaches the window's
-length, the window has been seen.
+equal windows have equal anchors wherever they stand. Neighbouring windows with
+one anchor form a span, and only a number for each span is shuffled: a span that
+an earlier document has too is repeated as a whole. Words move only for the first
+holders of spans whose anchor other documents surround with other words.
+
+Those spans are dealt to shards by the anchor and the words beside it, so that a
+common phrase is no single shard. In each shard, a suffix automaton takes in the
+spans of earlier documents one after the other, and each later span is streamed
+through it for its matching statistics: where the longest match reaches the
+window's length, the window has been seen.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from licita.llm.hashing import sequence_hashes, word_hashes, word_places
+from licita.llm.hashing import mix, sequence_hashes, word_hashes, word_places
 from licita.llm.tables import WORD, read, staged
 
 WINDOW = 13
@@ -32,7 +35,7 @@ GRAM = 4
 # A span holds at most so many windows; a longer run with one anchor gives several spans.
 LONGEST = 256
 
-_SPANS = "anchor long, doc_id long, start int, length int, span binary, words binary"
+_PLACE_WEIGHTS = mix(np.arange(LONGEST, dtype=np.uint64)) | np.uint64(1)
 
 
 class SuffixAutomaton:
@@ -89,90 +92,102 @@ class SuffixAutomaton:
         return out
 
 
-def _anchors(data: bytes, window: int) -> np.ndarray:
-    """The anchor of each window: the smallest hash among its groups of GRAM words."""
-    words = word_hashes(data)
-    if len(words) < window:
-        return np.zeros(0, np.int64)
-    low, have, width = sequence_hashes(words, GRAM), 1, window - GRAM + 1
+def _anchor_places(grams: np.ndarray, width: int) -> np.ndarray:
+    """For each run of `width` word groups, the place of the smallest hash, the first one if several are equal."""
+    at, have = np.arange(len(grams)), 1
     while have < width:
         step = min(have, width - have)
-        low, have = np.minimum(low[:-step], low[step:]), have + step
-    return low.view(np.int64)
+        left, right = at[:-step], at[step:]
+        at, have = np.where(grams[left] <= grams[right], left, right), have + step
+    return at
 
 
-def _anchor_rows(window: int):
+def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where runs of equal keys start, and their lengths, `LONGEST` at most."""
+    starts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+    lengths = np.diff(starts, append=len(keys))
+    pieces = -(-lengths // LONGEST)
+    within = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    starts = np.repeat(starts, pieces) + within * LONGEST
+    return starts, np.diff(starts, append=len(keys))
+
+
+def _span_rows(window: int):
+    """The spans of each text as numbers: anchor, first window, number of windows, and a hash of all its words."""
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, out, count = ["anchor", "doc_id", "start", "length", "span"], [], 0
         for batch in batches:
-            found = [np.unique(_anchors(x.as_py() or b"", window)) for x in batch.column("data")]
-            ids = np.repeat(np.asarray(batch.column("doc_id")), [len(x) for x in found])
-            anchors = np.concatenate(found) if found else np.zeros(0, np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(anchors, pa.int64()), pa.array(ids, pa.int64())], ["anchor", "doc_id"])
+            for doc, data in zip(batch.column("doc_id").to_pylist(), batch.column("data"), strict=True):
+                words = word_hashes(data.as_py())
+                if len(words) < window:
+                    continue
+                grams = sequence_hashes(words, GRAM)
+                anchors = grams[_anchor_places(grams, window - GRAM + 1)]
+                starts, lengths = _runs(anchors)
+                within = np.arange(len(anchors)) - np.repeat(starts, lengths)
+                spans = mix(np.add.reduceat(sequence_hashes(words, window) * _PLACE_WEIGHTS[within], starts) + lengths.astype(np.uint64))
+                out.append((anchors[starts].view(np.int64), np.full(len(starts), doc), starts.astype(np.int32), lengths.astype(np.int32), spans.view(np.int64)))
+                count += len(starts)
+                if count > 50_000:
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out, strict=True)], names)
+                    out, count = [], 0
+        if out:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out, strict=True)], names)
 
     return rows
 
 
-def _spans(window: int):
-    """Cut out the runs of windows whose anchor another document has too."""
+def _shard_rows(window: int):
+    """Cut out the wanted spans and deal their parts to shards.
+
+    A window reaches at least `side` words beyond its anchor on one side; the anchor
+    and those words name the shard, so equal windows meet in one shard.
+    """
+    side = (window - GRAM + 1) // 2
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out: list[tuple] = []
-            for doc, data, shared in zip(batch.column("doc_id").to_pylist(), batch.column("data"), batch.column("anchors"), strict=True):
+            for doc, data, wanted in zip(batch.column("doc_id").to_pylist(), batch.column("data"), batch.column("wanted").to_pylist(), strict=True):
                 data = data.as_py()
-                anchors, words = _anchors(data, window), data.split()
-                wanted = np.isin(anchors, np.asarray(shared.values))
-                starts = np.flatnonzero(np.diff(anchors, prepend=~anchors[:1]))
-                for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(anchors)], strict=True):
-                    if not wanted[start]:
-                        continue
-                    for at in range(start, end, LONGEST):
-                        own = b" ".join(words[at : min(end, at + LONGEST) + window - 1])
-                        length = min(end, at + LONGEST) + window - 1 - at
-                        out.append((int(anchors[start]), doc, at, length, hashlib.blake2b(own, digest_size=16).digest(), own))
-                if len(out) > 20_000:
-                    yield _batch(out)
-                    out = []
-            yield _batch(out)
+                hashes, words = word_hashes(data), data.split()
+                at = _anchor_places(sequence_hashes(hashes, GRAM), window - GRAM + 1)
+                left = at - np.arange(len(at)) >= side
+                shards = sequence_hashes(hashes, GRAM + side)[np.where(left, at - side, at)].view(np.int64)
+                for span in wanted:
+                    first = span["start"]
+                    starts, lengths = _runs(shards[first : first + span["length"]])
+                    for start, length in zip((starts + first).tolist(), lengths.tolist(), strict=True):
+                        out.append((int(shards[start]), doc, start, b" ".join(words[start : start + length + window - 1])))
+            kinds = {"shard": pa.int64(), "doc_id": pa.int64(), "start": pa.int32(), "words": pa.binary()}
+            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in out], k) for i, k in enumerate(kinds.values())], list(kinds))
 
     return rows
 
 
-def _batch(rows: list[tuple]) -> pa.RecordBatch:
-    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary()]
-    columns = list(zip(*rows, strict=True)) if rows else [()] * 6
-    return pa.RecordBatch.from_arrays(
-        [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["anchor", "doc_id", "start", "length", "span", "words"]
-    )
-
-
 def _seen_before(window: int):
-    """For each distinct span of a shard, the word ranges that spans of earlier documents hold."""
+    """The word ranges of each span that spans of earlier documents in its shard hold."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, automaton, waiting, owner = None, None, [], None
+        shard, automaton, waiting, owner = None, None, {}, None
         for batch in batches:
             out = []
-            for anchor, first, span, words in zip(*(batch.column(c).to_pylist() for c in ("anchor", "first", "span", "words")), strict=True):
-                if anchor != shard:
-                    shard, automaton, waiting, owner = anchor, None, [], None
-                if first != owner:  # the spans of one document don't count against each other
+            for key, doc, start, words in zip(*(batch.column(c).to_pylist() for c in ("shard", "doc_id", "start", "words")), strict=True):
+                if key != shard:
+                    shard, automaton, waiting, owner = key, None, {}, None
+                if doc != owner:  # the spans of one document don't count against each other
                     if waiting:
                         automaton = automaton or SuffixAutomaton()
                         for earlier in waiting:
                             automaton.add(earlier.split(b" "))
-                    waiting, owner = [], first
+                    waiting, owner = {}, doc
                 if automaton:
-                    ends = [i + 1 for i, n in enumerate(automaton.matches(words.split(b" "))) if n >= window]
-                    if ends:
-                        out.append((anchor, span, [(e - window, e) for e in ends]))
-                waiting.append(words)
-            kind = pa.list_(pa.struct([("from", pa.int32()), ("to", pa.int32())]))
-            ranges = [[{"from": a, "to": b} for a, b in merged(x[2])] for x in out]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([x[0] for x in out], pa.int64()), pa.array([x[1] for x in out], pa.binary()), pa.array(ranges, kind)],
-                ["anchor", "span", "seen"],
-            )
+                    ends = [start + i + 1 for i, n in enumerate(automaton.matches(words.split(b" "))) if n >= window]
+                    out += [(doc, a, b) for a, b in merged((e - window, e) for e in ends)]
+                waiting[words] = True
+            kinds = {"doc_id": pa.int64(), "from": pa.int32(), "to": pa.int32()}
+            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in out], k) for i, k in enumerate(kinds.values())], list(kinds))
 
     return rows
 
@@ -189,26 +204,30 @@ def merged(ranges) -> list[tuple[int, int]]:
 
 
 def repeated_ranges(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Columns `doc_id` and `ranges` (word numbers `from` and `to`, the latter excluded) of what documents repeat."""
+    """Columns `doc_id` and `ranges` (word numbers `from` and `to`, the latter excluded) of what documents repeat.
+
+    `window` is at least twice `GRAM`. An empty table gives an empty result.
+    """
     texts = docs.where("doc_id is not null and text is not null").select(
         F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("data")
     )
-    anchors = staged(texts.mapInArrow(_anchor_rows(window), "anchor long, doc_id long"))
-    shared = anchors.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("anchor")
-    wanted = anchors.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
-    spans = staged(texts.join(wanted, "doc_id").mapInArrow(_spans(window), _SPANS))
-
-    distinct = spans.groupBy("anchor", "span", "words").agg(F.min("doc_id").alias("first"))
-    shards = distinct.repartition("anchor").sortWithinPartitions("anchor", "first")
-    seen = shards.select("anchor", "first", "span", "words").mapInArrow(
-        _seen_before(window), "anchor long, span binary, seen array<struct<from: int, to: int>>"
+    spans = texts.mapInArrow(_span_rows(window), "anchor long, doc_id long, start int, length int, span long")
+    around, equal = Window.partitionBy("anchor"), Window.partitionBy("anchor", "span")
+    judged = (
+        spans.repartition("anchor")
+        .withColumn("repeated", F.col("doc_id") > F.min("doc_id").over(equal))
+        .withColumn("apart", F.min("doc_id").over(around) < F.max("doc_id").over(around))
+        .withColumn("differ", F.min("span").over(around) < F.max("span").over(around))
+        .where("repeated or apart and differ")
     )
-    firsts = spans.groupBy("anchor", "span").agg(F.min("doc_id").alias("first"))
-    judged = spans.select("anchor", "span", "doc_id", "start", "length").join(firsts, ["anchor", "span"]).join(seen, ["anchor", "span"], "left")
-    whole = F.array(F.struct(F.col("start").alias("from"), (F.col("start") + F.col("length")).alias("to")))
-    part = F.transform("seen", lambda x: F.struct((x["from"] + F.col("start")).alias("from"), (x["to"] + F.col("start")).alias("to")))
-    ranges = judged.select("doc_id", F.when(F.col("doc_id") > F.col("first"), whole).otherwise(part).alias("ranges"))
-    return ranges.where("ranges is not null").groupBy("doc_id").agg(F.flatten(F.collect_list("ranges")).alias("ranges"))
+    judged = staged(judged.select("doc_id", "start", "length", "repeated"))
+
+    wanted = judged.where("not repeated").groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("wanted"))
+    shards = texts.join(wanted, "doc_id").mapInArrow(_shard_rows(window), "shard long, doc_id long, start int, words binary")
+    shards = shards.repartition("shard").sortWithinPartitions("shard", "doc_id")
+    seen = shards.mapInArrow(_seen_before(window), "doc_id long, from int, to int")
+    whole = judged.where("repeated").select("doc_id", F.col("start").alias("from"), (F.col("start") + F.col("length") + window - 1).alias("to"))
+    return whole.unionAll(seen).groupBy("doc_id").agg(F.collect_list(F.struct("from", "to")).alias("ranges"))
 
 
 def _cut(texts: pa.Array, ranges: pa.Array) -> pa.Array:
@@ -237,15 +256,16 @@ def without_repeated_passages(docs: DataFrame, window: int = WINDOW, removed: st
     text count as one document. A document that only repeats others keeps its
     row, with nothing but white space.
     """
-    ranges = repeated_ranges(docs.select("doc_id", "text"), window).select(F.col("doc_id").alias("_of"), F.col("ranges").alias("_ranges"))
-    kept = docs.join(ranges, F.col("doc_id") == F.col("_of"), "left")
+    ranges = staged(repeated_ranges(docs.select("doc_id", "text"), window))
+    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("long").alias("doc_id"))
     cut = F.arrow_udf(_cut, "struct<text: string, removed: int>")
-    kept = kept.withColumn("_cut", cut("text", "_ranges"))
-    columns = {"text": F.col("_cut.text")}
+    kept = rows.join(ranges, "doc_id", "left").select("doc", cut("doc.text", "ranges").alias("cut"))
+    columns = {"text": F.col("cut.text")}
     if "n_chars" in docs.columns:
-        columns["n_chars"] = F.when(F.col("_cut.removed") > 0, F.char_length("_cut.text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
-    out = [columns.get(c, F.col(c)).alias(c) for c in docs.columns]
-    return kept.select(*out, *([F.col("_cut.removed").alias(removed)] if removed else []))
+        n_chars = F.when(F.col("cut.removed") > 0, F.char_length("cut.text")).otherwise(F.col("doc.n_chars"))
+        columns["n_chars"] = n_chars.cast(docs.schema["n_chars"].dataType)
+    out = [columns.get(c, F.col("doc")[c]).alias(c) for c in docs.columns]
+    return kept.select(*out, *([F.col("cut.removed").alias(removed)] if removed else []))
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
