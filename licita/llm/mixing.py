@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from licita.llm.tables import numbered, read, word_count
+from licita.llm.tables import numbered, read, staged, word_count
 
 WEIGHTS = (3, 1, 2)
 SHARE = 1.5
@@ -80,14 +80,18 @@ def mix_sources(docs: DataFrame, size: str, source: str, key: str, weights=WEIGH
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The mix itself: every row of `docs` as often as it is taken, with its own columns."""
-    sized = docs.select(F.struct("*").alias("doc"), word_count(F.col("text")).alias("size"), "source", "doc_id")
-    mixed = mix_sources(sized, "size", "source", "doc_id", **options)
-    return (
-        mixed.where("copies > 0")
-        .select("row.doc", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_copy"))
-        .select("doc.*")
-    )
+    """The mix itself: every row of `docs` as often as it is taken, with its own columns.
+
+    Rows are counted and numbered without their texts. Rows equal in doc_id, source and text
+    enter the mix together, equally often.
+    """
+    same = F.xxhash64("doc_id", "source", "text")
+    sizes = docs.select(same.alias("same"), "source", word_count(F.col("text")).alias("size"))
+    sizes = staged(sizes.groupBy("same").agg(F.min("source").alias("source"), F.sum("size").alias("size")))
+    taken = mix_sources(sizes, "size", "source", "same", **options).where("copies > 0")
+    taken = staged(taken.select("row.same", F.sequence(F.lit(1), F.col("copies")).alias("copies")))
+    rows = docs.select(F.struct("*").alias("doc"), same.alias("same"))
+    return rows.join(taken, "same").select("doc", F.explode("copies")).select("doc.*")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

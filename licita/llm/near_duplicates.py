@@ -209,7 +209,7 @@ def near_duplicates(docs: DataFrame, threshold: int = 75) -> DataFrame:
 def without_near_duplicates(docs: DataFrame, threshold: int = 75) -> DataFrame:
     """`docs` with one document of each group, the one with the smallest doc_id. Rows with a null doc_id stay."""
     found = near_duplicates(docs.select("doc_id", "text"), threshold).where("doc_id != component_id")
-    return docs.join(found.select(F.col("doc_id").alias("_extra")), F.col("doc_id") == F.col("_extra"), "left_anti")
+    return docs.join(found.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

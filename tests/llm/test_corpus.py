@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -102,6 +103,26 @@ def test_mix_comes_near_its_targets(spark):
         assert abs(r.n - r.t) <= 10 and r.c <= 2
 
 
+def test_the_mix_repeats_whole_rows(docs, texts):
+    again = docs.unionAll(docs.where("doc_id = 9"))
+    mixed = mixing.mixed_documents(again)
+    assert mixed.columns == docs.columns
+    rows, known = mixed.collect(), {r.doc_id: r for r in docs.collect()}
+    times = Counter(r.doc_id for r in rows)
+    assert all(r == known[r.doc_id] for r in rows) and times[9] in (0, 2, 4)
+    assert max(n for i, n in times.items() if i != 9) <= 2
+    assert mixing.mixed_documents(docs.where("false")).count() == 0
+
+
+def test_other_columns_and_empty_tables_pass_through(docs):
+    odd = docs.select("*", *[F.lit(i).alias(c) for i, c in enumerate(["_extra", "_of", "ranges", "doc", "cut", "same", "copies", "col"])])
+    for job in (near_duplicates.without_near_duplicates, substrings.without_repeated_passages, mixing.mixed_documents):
+        found = job(odd)
+        assert found.columns == odd.columns
+        assert {tuple(r)[-8:] for r in found.collect()} == {tuple(range(8))}
+        assert job(odd.where("false")).collect() == []
+
+
 def test_neighbours_match_a_full_search(spark):
     rng = np.random.default_rng(1)
     x = rng.standard_normal((300, 16))
