@@ -15,19 +15,33 @@ from pyspark.sql import DataFrame, SparkSession
 from licita.llm import mixing, near_duplicates, pieces, quality, substrings
 from licita.llm.tables import read, staged
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _send_small_batches(spark: SparkSession) -> None:
+    """Let Python workers get texts 4 MB at a time, unless the session says otherwise.
+
+    The usual batch of 10,000 rows takes as much memory as the texts are long, several times over.
+    """
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, str(4 << 20))
+
 
 def reject_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
+    _send_small_batches(spark)
     return quality.good_documents(docs, read(spark, sf_dir, "labels"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
+    _send_small_batches(spark)
     return near_duplicates.without_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document has."""
+    _send_small_batches(spark)
     return substrings.without_repeated_passages(docs)
 
 
@@ -38,6 +52,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Turn texts into piece ids."""
+    _send_small_batches(spark)
     return pieces.encoded(docs, pieces.default_model())
 
 
