@@ -40,7 +40,10 @@ def _hash_words(data: bytes) -> np.ndarray:
     letters = text[inside[1:-1].view(bool)]
     first = np.cumsum(lengths) - lengths
     within = np.arange(len(letters)) - np.repeat(first, lengths)
-    return mix(np.add.reduceat(_BYTES[letters] * _POWERS[within & 0xFFFF], first))
+    weights = _POWERS[within & 0xFFFF]
+    if lengths.max() > len(_POWERS):  # weights of later stretches differ; those of the first one stay as they are
+        weights = weights * (mix((within >> 16).astype(np.uint64)) * np.uint64(2) + np.uint64(1))
+    return mix(np.add.reduceat(_BYTES[letters] * weights, first))
 
 
 def word_hashes(data: bytes) -> np.ndarray:

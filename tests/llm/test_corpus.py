@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from licita.llm import language, licences, merkle, mixing, near_duplicates, neighbours, pieces, quality, sharding, substrings
+from licita.llm import hashing, language, licences, merkle, mixing, near_duplicates, neighbours, pieces, quality, sharding, substrings
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -103,6 +103,13 @@ def test_mix_comes_near_its_targets(spark):
         assert abs(r.n - r.t) <= 10 and r.c <= 2
 
 
+def test_very_long_words_differ_in_any_byte():
+    a, b = b"a" * 65536, b"b" * 65536
+    first, second, short, again = hashing.word_hashes(b" ".join([a + b, b + a, b"word", a + b]))
+    assert first == again != second
+    assert short == hashing.word_hashes(b"word")[0]
+
+
 def test_the_mix_repeats_whole_rows(docs, texts):
     again = docs.unionAll(docs.where("doc_id = 9"))
     mixed = mixing.mixed_documents(again)
