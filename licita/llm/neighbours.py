@@ -3,9 +3,9 @@
 Vectors of length one are projected onto a few random normal directions. For two vectors at
 distance d, the squared distance of their projections is d squared times a
 chi-square variable. A kd-tree over the projections gives candidates from
-near to far; each is verified with the original vectors, and the search for a query
-ends when a neighbour closer than the worst one found would, with the wanted
-confidence, have been met already.
+near to far, in batches that grow; each is verified with the original vectors, and the search for a
+query ends when a neighbour closer than the worst one found would, with the wanted
+confidence, have been met already. Leaves that lie beyond that distance are never opened.
 
 Rows and queries meet in blocks of bounded size, so every row is indexed and no
 task or driver holds all vectors.
@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from licita.llm.tables import read
 
 # Even, so that the chi-square distribution has a closed form.
-DIRECTIONS = 8
-CONFIDENCE = 0.99
-LEAF = 128
+DIRECTIONS = 24
+CONFIDENCE = 0.95
+LEAF = 32
 ROWS_PER_BLOCK, QUERIES_PER_BLOCK = 50_000, 20_000
 
 
@@ -54,38 +54,69 @@ def _leaves(points: np.ndarray, rows: np.ndarray) -> list[np.ndarray]:
     return out
 
 
+class _Tree:
+    """Vectors in the order of the leaves that their projections fall in."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
+        self.directions = np.random.default_rng(7).standard_normal((vectors.shape[1], DIRECTIONS))
+        points = vectors / np.sqrt((vectors * vectors).sum(axis=1))[:, None] @ self.directions
+        leaves = _leaves(points, np.arange(len(ids)))
+        order = np.concatenate(leaves)
+        self.ids, self.vectors, self.points = ids[order], vectors[order], points[order]
+        self.lengths = np.sqrt((self.vectors * self.vectors).sum(axis=1))
+        self.squares = (self.points * self.points).sum(axis=1)
+        self.sizes = np.array([len(leaf) for leaf in leaves])
+        self.low = np.array([points[leaf].min(axis=0) for leaf in leaves])
+        self.high = np.array([points[leaf].max(axis=0) for leaf in leaves])
+
+    def search(self, own: int, vector: np.ndarray, count: int, limit: float) -> tuple[np.ndarray, np.ndarray, int]:
+        """Ids and scores of the `count` nearest vectors but `own`, and how many were verified."""
+        length = np.sqrt((vector * vector).sum())
+        place = vector / length @ self.directions
+        boxes = (np.maximum(0, np.maximum(self.low - place, place - self.high)) ** 2).sum(axis=1)
+        best_ids, best, verified = np.zeros(0, np.int64), np.zeros(0), 0
+
+        def verify(rows: np.ndarray) -> float:
+            """Keep the nearest rows, and tell how far away a projection may be that is still worth verifying."""
+            nonlocal best_ids, best, verified
+            rows = rows[self.ids[rows] != own]
+            # Summed row by row, so that equal vectors have equal scores.
+            scores = np.einsum("ij,j->i", self.vectors[rows], vector) / (self.lengths[rows] * length)
+            best_ids, best = np.concatenate([best_ids, self.ids[rows]]), np.concatenate([best, scores])
+            top = np.lexsort((best_ids, -best))[:count]
+            best_ids, best, verified = best_ids[top], best[top], verified + len(rows)
+            return limit * max(0.0, 2 - 2 * best[-1]) + 1e-12 if len(best) == count else np.inf
+
+        order = np.argsort(boxes)
+        first = np.zeros(len(boxes), bool)
+        first[order[: np.searchsorted(np.cumsum(self.sizes[order]), count + 1) + 1]] = True
+        reach = verify(np.flatnonzero(np.repeat(first, self.sizes)))
+        rows = np.flatnonzero(np.repeat(~first & (boxes <= reach), self.sizes))
+        away, step = self.squares[rows] - 2 * (self.points @ place)[rows] + place @ place, LEAF
+        while True:
+            rows, away = rows[away <= reach], away[away <= reach]
+            if not len(rows):
+                return best_ids, best, verified
+            last = min(step, len(rows)) - 1
+            near = away <= np.partition(away, last)[last]
+            reach, step = verify(rows[near]), step * 2
+            rows, away = rows[~near], away[~near]
+
+
 def _search(count: int, confidence: float):
     limit = chi_square_limit(confidence, DIRECTIONS)
 
     def search(queries: pa.Table, rows: pa.Table) -> pa.Table:
         """The `count` nearest rows of a block for each query of a block."""
-        out: list[tuple[int, int, float]] = []
+        out: list[tuple[int, int, float, int]] = []
         if len(queries) and len(rows):
             q, x = (np.asarray(t["v"].combine_chunks().values).reshape(len(t), -1).astype(float) for t in (queries, rows))
-            ids, lengths = np.asarray(rows["id"]), np.sqrt((x * x).sum(axis=1))
-            q_lengths = np.sqrt((q * q).sum(axis=1))
-            directions = np.random.default_rng(7).standard_normal((x.shape[1], DIRECTIONS))
-            points = (x / lengths[:, None]) @ directions
-            leaves = _leaves(points, np.arange(len(x)))
-            low = np.array([points[leaf].min(axis=0) for leaf in leaves])
-            high = np.array([points[leaf].max(axis=0) for leaf in leaves])
-            for own, vector, length in zip(queries["id"].to_pylist(), q, q_lengths, strict=True):
-                place = (vector / length) @ directions
-                away = (np.maximum(0, np.maximum(low - place, place - high)) ** 2).sum(axis=1)
-                order, at, step = np.argsort(away), 0, 4
-                best_ids, best = np.zeros(0, np.int64), np.zeros(0)
-                while at < len(order):
-                    if len(best) == count and away[order[at]] > limit * max(0.0, 2 - 2 * best[-1]) + 1e-12:
-                        break
-                    near = np.concatenate([leaves[i] for i in order[at : at + step]])
-                    near = near[ids[near] != own]
-                    # Summed row by row, so that equal vectors have equal scores.
-                    score = (x[near] * vector).sum(axis=1) / (lengths[near] * length)
-                    best_ids, best = np.concatenate([best_ids, ids[near]]), np.concatenate([best, score])
-                    top = np.lexsort((best_ids, -best))[:count]
-                    best_ids, best, at, step = best_ids[top], best[top], at + step, step * 2
-                out += [(own, int(i), float(s)) for i, s in zip(best_ids, best, strict=True)]
-        kinds = [("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())]
+            tree = _Tree(np.asarray(rows["id"]), x)
+            for own, vector in zip(queries["id"].to_pylist(), q, strict=True):
+                ids, scores, verified = tree.search(own, vector, count, limit)
+                # The first row of a search carries its count.
+                out += [(own, int(i), float(s), 0 if at else verified) for at, (i, s) in enumerate(zip(ids, scores, strict=True))]
+        kinds = [("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64()), ("verified", pa.int64())]
         return pa.table({n: pa.array([r[i] for r in out], k) for i, (n, k) in enumerate(kinds)})
 
     return search
@@ -94,9 +125,9 @@ def _search(count: int, confidence: float):
 def nearest(vectors: DataFrame, is_query: Column, count: int = 5, confidence: float = CONFIDENCE) -> DataFrame:
     """`query_id`, `rank` (from 1), `vec_id`, `score`: the `count` nearest other rows of each query row.
 
-    `vectors` has `vec_id` and `embedding`. Equal scores go by vec_id. Vectors that are null, empty
+    `verified` tells how many rows the search compared with the query in full. `vectors` has `vec_id` and `embedding`. Equal scores go by vec_id. Vectors that are null, empty
     or zero, or hold null or non-finite components, take no part; vectors of different length
-    are never compared. Rows that repeat a vec_id count once.
+    are never compared. Rows that repeat a vec_id count once. An empty table gives an empty result.
     """
     values = F.transform("embedding", lambda x: x.cast("double"))
     usable = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("v", lambda x: x != 0)
@@ -115,11 +146,12 @@ def nearest(vectors: DataFrame, is_query: Column, count: int = 5, confidence: fl
     found = (
         queries.groupBy("size", "q", "r")
         .cogroup(rows.groupBy("size", "q", "r"))
-        .applyInArrow(_search(count, confidence), "query_id long, vec_id long, score double")
+        .applyInArrow(_search(count, confidence), "query_id long, vec_id long, score double, verified long")
     )
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
-    ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    verified = F.sum("verified").over(Window.partitionBy("query_id"))
+    ranked = found.select("query_id", F.row_number().over(order).alias("rank"), "vec_id", "score", verified.alias("verified"))
+    return ranked.where(F.col("rank") <= count)
 
 
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:

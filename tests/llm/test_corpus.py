@@ -145,6 +145,21 @@ def test_neighbours_match_a_full_search(spark):
     assert [r.vec_id for r in sorted(found, key=lambda r: (r.query_id, r.rank))][:2] == [7, 8]
 
 
+def test_neighbour_search_stops_before_it_has_seen_all_rows():
+    rng = np.random.default_rng(2)
+    middles = rng.standard_normal((40, 64))
+    x = middles[rng.integers(0, 40, 8000)] + rng.standard_normal((8000, 64)) / 2
+    tree, limit = neighbours._Tree(np.arange(8000), x), neighbours.chi_square_limit(neighbours.CONFIDENCE, neighbours.DIRECTIONS)
+    unit, hits, verified = x / np.linalg.norm(x, axis=1)[:, None], 0, 0
+    for q in range(0, 8000, 200):
+        ids, _, seen = tree.search(q, x[q], 5, limit)
+        score = unit @ unit[q]
+        score[q] = -2
+        hits, verified = hits + len(set(ids) & set(np.argsort(-score)[:5])), verified + seen
+    assert hits >= 180 and verified < 0.1 * 40 * 8000
+    assert [len(neighbours._Tree(np.arange(n), x[:n]).search(0, x[0], 5, limit)[0]) for n in (1, 3, 50)] == [0, 2, 5]
+
+
 def test_pieces_equal_the_library_and_decode_back(docs):
     sentencepiece = pytest.importorskip("sentencepiece")
     model = pieces.default_model()
