@@ -39,6 +39,21 @@ def parse_query(text: str | None) -> dict | None:
     return query if len(query) == len(pairs) else None
 
 
+def _conditions(text: str | None) -> list[tuple[str, str]] | None:
+    """Paths and values (as JSON text) of a find; None if it is invalid or asks for text that no document can hold."""
+    query = parse_query(text)
+    if query is None or any("\ud800" <= c <= "\udfff" for part in query.items() for c in str(part)):
+        return None
+    return [(path, json.dumps(value)) for path, value in query.items()]
+
+
+def find_conditions(finds: DataFrame) -> DataFrame:
+    """`find_id`, `collection` and `conditions` of the valid finds of a table."""
+    conditions = F.udf(_conditions, "array<struct<path:string,value:string>>")
+    finds = finds.where("coalesce(max_docs, 0) >= 0").select("find_id", "collection", conditions("query").alias("conditions"))
+    return finds.where("conditions is not null")
+
+
 def _matches(documents: DataFrame, finds: list[tuple[Row, dict]]) -> DataFrame:
     """find_id, max_docs and _id of each match, from one scan for all these finds."""
     hits = [
