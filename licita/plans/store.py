@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from licita import schemas, sinks
@@ -10,7 +10,7 @@ from licita.functions.dates import day_prefix, is_calendar_day
 from licita.functions.text import fold_name
 from licita.operators import finds
 from licita.operators.keys import bounded_broadcast, pick_per_key
-from licita.operators.ranking import global_rank, top_ranked
+from licita.operators.ranking import global_rank, ranked_between, top_ranked
 from licita.operators.refine import refine_store
 from licita.sources import read_municipalities, read_refined, read_requests, read_store, table_path
 
@@ -18,6 +18,8 @@ KEY = schemas.KEY
 STATE = "unidadeOrgao.ufSigla"
 # Municipalities of Brazil number a few thousand; a list is broadcast up to this bound.
 MUNICIPALITY_BROADCAST_ROWS = 20_000
+# Pages that end beyond this position are looked up in their own range instead of in all rows before them.
+DEEP = 10_000
 
 
 def store(spark: SparkSession, folder: str) -> DataFrame:
@@ -172,8 +174,10 @@ def page_slice(
         raise ValueError("page and size must be >= 1")
     hits = store(spark, folder).where(finds.equals(STATE, state) & finds.equals("modalidadeId", modality))
     order = [F.col("dataPublicacaoPncp").asc_nulls_last(), F.col(KEY), F.col("_id")]
-    top = top_ranked(hits.select("_id", "dataPublicacaoPncp", KEY), order, page * size)
-    return top.where(F.col("rank") > (page - 1) * size).select("_id", "rank")
+    hits, first, last = hits.select("_id", "dataPublicacaoPncp", KEY), (page - 1) * size + 1, page * size
+    if last > DEEP:
+        return ranked_between(hits, order, first, last).select("_id", "rank")
+    return top_ranked(hits, order, last).where(F.col("rank") >= first).select("_id", "rank")
 
 
 # --- store maintenance and reports ------------------------------------------------
@@ -181,6 +185,14 @@ def page_slice(
 _VERSION_COLUMNS = [c for c in schemas.STORE_COLUMNS if c not in ("_id", "inserted_at")]
 
 
+def _version(df: DataFrame, columns: list[str]) -> Column:
+    """128 bits that tell versions apart, so that they are compared without moving whole documents."""
+    numbers = {f.name for f in df.schema.fields if f.dataType.typeName() == "double"}
+    # Adding 0 turns -0.0 into 0.0, which is equal to it.
+    values = [(F.col(c) + F.lit(0.0)).alias(c) if c in numbers else F.col(c) for c in columns]
+    return F.unhex(F.md5(F.to_json(F.struct(*values), {"ignoreNullFields": "false"}).cast("binary")))
+
+
 def duplicate_key_report(spark: SparkSession, folder: str) -> DataFrame:
     """Keys held by two or more documents: copies, first (smallest) _id and distinct versions."""
     docs = store(spark, folder)
@@ -189,7 +201,7 @@ def duplicate_key_report(spark: SparkSession, folder: str) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.min("_id").alias("first_id"),
-            F.countDistinct(F.struct(*_VERSION_COLUMNS)).alias("versions"),
+            F.countDistinct(_version(docs, _VERSION_COLUMNS)).alias("versions"),
         )
         .where(F.col("copies") >= 2)
     )
@@ -291,7 +303,7 @@ def refined_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
         rows.groupBy("id")
         .agg(
             F.count(F.lit(1)).alias("copies"),
-            F.countDistinct(F.struct(*schemas.REFINED_FIELDS)).alias("versions"),
+            F.countDistinct(_version(rows, list(schemas.REFINED_FIELDS))).alias("versions"),
         )
         .where(F.col("copies") >= 2)
     )

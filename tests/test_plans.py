@@ -2,7 +2,7 @@
 
 import pytest
 
-from licita import sinks
+from licita import schemas, sinks
 from licita.plans import merges, notices, requests, store, universities
 
 
@@ -69,3 +69,22 @@ def test_json_is_parsed_once_per_page(spark, sf001, job, unwritten):
     text = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert text.count("parse_json") + text.count("parseJson") == 2
     assert text.count("Union") == 1
+
+
+def test_deep_and_shallow_pages_agree(spark, sf001, monkeypatch):
+    shallow = sorted(map(tuple, store.page_slice(spark, sf001, page=2, size=5).collect()))
+    monkeypatch.setattr(store, "DEEP", 0)
+    assert sorted(map(tuple, store.page_slice(spark, sf001, page=2, size=5).collect())) == shallow != []
+
+
+def test_equal_versions_are_told_from_different_ones(spark, tmp_dir):
+    none = {c: None for c in schemas.STORE_COLUMNS}
+    empty = {"cnpj": None, "razaoSocial": None}
+    # Invented documents: per key, how many different versions they make.
+    rows = [("zero", {"valorTotalEstimado": 0.0}), ("zero", {"valorTotalEstimado": -0.0})]
+    rows += [("moved", {"objetoCompra": "x"}), ("moved", {"informacaoComplementar": "x"})]
+    rows += [("parent", {"orgaoEntidade": empty}), ("parent", {})]
+    docs = [none | {"_id": f"{i:024x}", schemas.KEY: key} | values for i, (key, values) in enumerate(rows)]
+    spark.createDataFrame(docs, schemas.STORE).write.parquet(f"{tmp_dir}/notice_store.parquet")
+    found = {r["key"]: r["versions"] for r in store.duplicate_key_report(spark, tmp_dir).collect()}
+    assert found == {"zero": 1, "moved": 2, "parent": 2}
