@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from licita.llm.tables import read
+from licita.llm.tables import read, staged
 
 # Even, so that the chi-square distribution has a closed form.
 DIRECTIONS = 24
@@ -148,6 +148,8 @@ def nearest(vectors: DataFrame, is_query: Column, count: int = 5, confidence: fl
         .cogroup(rows.groupBy("size", "q", "r"))
         .applyInArrow(_search(count, confidence), "query_id long, vec_id long, score double, verified long")
     )
+    # Written first: the search needs all its input columns, even where a caller only counts its rows.
+    found = staged(found)
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     verified = F.sum("verified").over(Window.partitionBy("query_id"))
     ranked = found.select("query_id", F.row_number().over(order).alias("rank"), "vec_id", "score", verified.alias("verified"))

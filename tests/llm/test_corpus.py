@@ -135,7 +135,9 @@ def test_neighbours_match_a_full_search(spark):
     x = rng.standard_normal((300, 16))
     x[7] = x[8] = x[0]
     rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(900, None), (901, [0.0] * 16), (902, [None] * 16), (903, [float("nan")] * 16)]
-    found = neighbours.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 50 == 0).collect()
+    found = neighbours.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 50 == 0)
+    assert found.count() == 30
+    found = found.collect()
     unit, hits = x / np.linalg.norm(x, axis=1)[:, None], 0
     for q in range(0, 300, 50):
         score = unit @ unit[q]
